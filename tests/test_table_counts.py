@@ -43,3 +43,8 @@ def test_window_end_belongs_to_next(spark):
     assert row.window_start == dt.datetime(2024, 5, 6, 22, 0, 10)
     assert row.window_end == dt.datetime(2024, 5, 6, 22, 0, 20)
     assert F is not None
+
+
+def test_quality(spark, odd):
+    from kestrel.plans import quality
+    assert_same(quality.incident_table_quality(spark, odd), odd, quality.QUALITY_SQL)
