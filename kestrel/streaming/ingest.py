@@ -34,8 +34,8 @@ from kestrel.session import path_exists
 
 # How long after its first delivery a redelivery may still arrive.
 REDELIVERY_HORIZON_SECONDS = 6 * 3600
-# Event time of the end-of-input marker of a bounded replay (far future, in us).
-END_MARKER_US = 32503680000000000
+# Watermark of the end-of-input marker of a bounded replay (2200-01-01, in us).
+END_MARKER_US = 7258118400000000
 
 RECORD_COLUMNS = ["message_id", "received_at", "event_ts", "batch", "wm_us"] + RECORD_FIELDS
 
