@@ -91,11 +91,14 @@ _DELAY_OUT = T.StructType([T.StructField("message_id", T.StringType()), T.Struct
 
 def _delay_panes_group(delay_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["r_us", "message_id"], kind="mergesort")
-        times = pdf["r_us"].to_numpy()
+        pdf = pdf.sort_values(["ws_us", "r_us", "message_id"], kind="mergesort")
+        windows = pdf["ws_us"].tolist()
+        times = pdf["r_us"].tolist()
         panes = []
-        pane, opened = 0, None
-        for t in times:
+        current, pane, opened = None, 0, None
+        for w, t in zip(windows, times):
+            if w != current:
+                current, pane, opened = w, 0, None
             if opened is None or t - opened >= delay_us:
                 pane += 1
                 opened = t
@@ -104,19 +107,22 @@ def _delay_panes_group(delay_us: int):
     return run
 
 
-def delay_panes(classified: DataFrame, key: str, delay_seconds: int = 60) -> DataFrame:
+def delay_panes(classified: DataFrame, key: str, delay_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
     """Pane index per non-dropped record, firing again ``delay_seconds`` after a pane's first late arrival.
 
     A late pane opens at its first record's received_at and takes every late
     record received less than ``delay_seconds`` later; the next late record
-    opens the next pane.  This chain is sequential, so each (key, window)'s
-    late arrivals -- two narrow columns -- are walked in one pandas call; the
-    on-time records, the bulk of the stream, never leave the JVM.
+    opens the next pane.  This chain is sequential, so the late arrivals --
+    three narrow columns -- are walked in pandas, one call per key and hour
+    of window starts (many windows per call, a bounded span of event time
+    per call); the on-time records, the bulk of the stream, never leave the
+    JVM.
     """
     live = classified.where(F.col("timing") != "dropped")
     late = live.where(F.col("timing") == "late")
-    grouped = late.select(key, "ws_us", "message_id", F.unix_micros("received_at").alias("r_us"))
-    assigned = grouped.groupBy(key, "ws_us").applyInPandas(_delay_panes_group(delay_seconds * MICROS), _DELAY_OUT)
+    grouped = late.select(key, "ws_us", F.floor(F.col("ws_us") / F.lit(bucket_seconds * MICROS)).alias("__bucket"),
+                          "message_id", F.unix_micros("received_at").alias("r_us"))
+    assigned = grouped.groupBy(key, "__bucket").applyInPandas(_delay_panes_group(delay_seconds * MICROS), _DELAY_OUT)
     late_out = late.join(assigned, "message_id")
     on_time = live.where(F.col("timing") == "on_time").withColumn("pane_index", F.lit(0))
     return on_time.unionByName(late_out)

@@ -30,13 +30,39 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestr
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: UTC wall-clock times and ANSI-safe casts.
+    """Settings every job relies on, and the package shipped to Python workers.
 
     Times on output are UTC wall-clock ``timestamp_ntz`` values; the session
     zone only matters for how instants are displayed, so it is pinned to UTC.
+    Jobs with Python steps (pandas UDFs, state functions) need ``kestrel`` on
+    the workers, so the package is zipped once per application and added
+    with ``addPyFile``.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="kestrel-pkg-"), "kestrel.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("kestrel", os.path.relpath(full, pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(app)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

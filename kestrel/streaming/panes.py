@@ -33,8 +33,11 @@ from kestrel.operators.sampling import id_priority
 
 OUTPUT_SCHEMA = ("k string, ws_us long, pane_index int, timing string, n long, seen long, items string, "
                  "pdid_a long, pdid_b long, min_distance double")
-STATE_SCHEMA = ("pane0_done boolean, pane0 string, late_rank long, open_pane int, open_since long, "
-                "open string, window string, seen long")
+# Open windows of one key and bucket, as JSON: window start -> pane bookkeeping.
+STATE_SCHEMA = "windows string"
+# Windows are grouped into buckets of this many seconds of window start, so
+# one state-function call serves many small windows of a key.
+BUCKET_SECONDS = 600
 
 TIE_KM = 1e-9
 # Spark's watermark is the latest batch watermark minus this lag, so records of
@@ -42,6 +45,31 @@ TIE_KM = 1e-9
 WATERMARK_LAG_MS = 1
 
 
+def _clean(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
+
+
+def _sorted_rows(pdfs, fields: list[str]) -> list[dict]:
+    """The call's rows as dicts, in (batch, received_at, message_id) order.
+
+    Groups are small (one key and window), so plain lists beat pandas here.
+    """
+    rows = []
+    for pdf in pdfs:
+        if not len(pdf):
+            continue
+        cols = [pdf[f].tolist() for f in fields]
+        for vals in zip(*cols):
+            rows.append({f: _clean(v) for f, v in zip(fields, vals)})
+    if len(rows) > 1:
+        rows.sort(key=lambda r: (r["batch"], r["r_us"], r["message_id"]))
+    return rows
+
+
 def _best_pair(points: list) -> tuple:
     """Nearest two incidents among (pdid, lat, lon); ties within TIE_KM go to the least ids."""
     by_id = {}
@@ -74,6 +102,8 @@ class PaneFunction:
         self.every = every
         self.delay = None if delay_seconds is None else delay_seconds * MICROS
         self.k = k
+        self.fields = ["message_id", "ws_us", "r_us", "batch", "wm_us"] + {
+            "count": [], "pair": ["pdid", "lat", "lon"], "sample": ["prio", "item"]}[reducer]
 
     # -- reducer helpers ---------------------------------------------------
     def _empty(self):
@@ -89,22 +119,13 @@ class PaneFunction:
         acc.sort(key=lambda x: x[0])
         return acc[: self.k]
 
-    def __call__(self, key, pdfs, state):
-        k, ws = key[0], key[1]
-        if ws is None or ws < 0:
-            for _ in pdfs:
-                pass
-            return
+    def _new_window(self):
+        return [False, self._empty(), 0, 0, None, self._empty(), [], 0]
+
+    def _window(self, k, ws, st, rows, watermark, out):
+        """Advance one window's panes over its rows; returns (state or None when expired, watermark)."""
+        pane0_done, pane0, late_rank, open_pane, open_since, open_acc, window_acc, seen = st
         end = ws + self.size
-        if state.exists:
-            (pane0_done, pane0, late_rank, open_pane, open_since, open_acc, window_acc, seen) = state.get
-            pane0 = json.loads(pane0)
-            open_acc = json.loads(open_acc)
-            window_acc = json.loads(window_acc)
-        else:
-            pane0_done, pane0, late_rank, open_pane, open_since = False, self._empty(), 0, 0, None
-            open_acc, window_acc, seen = self._empty(), [], 0
-        out = []
 
         def emit(index, acc, rows_in_pane):
             rec = {"k": k, "ws_us": ws, "pane_index": index, "timing": "on_time" if index == 0 else "late",
@@ -116,72 +137,96 @@ class PaneFunction:
                 rec["pdid_a"], rec["pdid_b"], rec["min_distance"] = _best_pair(acc)
             out.append(rec)
 
-        spark_wm = state.getCurrentWatermarkMs()
-        wm_seen = (spark_wm + WATERMARK_LAG_MS) * 1000 if spark_wm > 0 else None
-
-        if not state.hasTimedOut:
-            frames = [p for p in pdfs if len(p)]
-            rows = pd.concat(frames).sort_values(["batch", "r_us", "message_id"], kind="mergesort") if frames else None
-            if rows is not None:
-                for row in rows.to_dict("records"):
-                    w = row["wm_us"]
-                    w = None if w is None or (isinstance(w, float) and math.isnan(w)) else int(w)
-                    if w is not None:
-                        wm_seen = w if wm_seen is None else max(wm_seen, w)
-                    if w is None or w < end:
-                        pane0 = self._add(pane0, row)
-                        seen += 1
-                        if self.reducer == "sample":
-                            window_acc = self._add(window_acc, row)
-                        continue
-                    if w >= end + self.lateness:
-                        continue
-                    if not pane0_done:
-                        if seen > 0:
-                            emit(0, pane0, seen)
-                        pane0_done, pane0 = True, self._empty()
-                    seen += 1
-                    if self.reducer == "sample":
-                        window_acc = self._add(window_acc, row)
-                    if self.every is not None:
-                        late_rank += 1
-                        open_acc = self._add(open_acc, row) if self.reducer != "sample" else open_acc
-                        open_pane = (late_rank + self.every - 1) // self.every
-                        if late_rank % self.every == 0:
-                            emit(open_pane, open_acc, self.every)
-                            open_acc = self._empty()
-                    else:
-                        r = int(row["r_us"])
-                        if open_pane == 0 or open_since is None or r - open_since >= self.delay:
-                            if open_pane > 0 and late_rank > 0:
-                                emit(open_pane, open_acc, late_rank)
-                            open_pane += 1
-                            open_since = r
-                            open_acc, late_rank = self._empty(), 0
-                        open_acc = self._add(open_acc, row)
-                        late_rank += 1
-
-        watermark = wm_seen
+        for row in rows:
+            w = row["wm_us"]
+            w = None if w is None else int(w)
+            if w is not None:
+                watermark = w if watermark is None else max(watermark, w)
+            if w is None or w < end:
+                pane0 = self._add(pane0, row)
+                seen += 1
+                if self.reducer == "sample":
+                    window_acc = self._add(window_acc, row)
+                continue
+            if w >= end + self.lateness:
+                continue
+            if not pane0_done:
+                if seen > 0:
+                    emit(0, pane0, seen)
+                pane0_done, pane0 = True, self._empty()
+            seen += 1
+            if self.reducer == "sample":
+                window_acc = self._add(window_acc, row)
+            if self.every is not None:
+                late_rank += 1
+                open_acc = self._add(open_acc, row) if self.reducer != "sample" else open_acc
+                open_pane = (late_rank + self.every - 1) // self.every
+                if late_rank % self.every == 0:
+                    emit(open_pane, open_acc, self.every)
+                    open_acc = self._empty()
+            else:
+                r = int(row["r_us"])
+                if open_pane == 0 or open_since is None or r - open_since >= self.delay:
+                    if open_pane > 0 and late_rank > 0:
+                        emit(open_pane, open_acc, late_rank)
+                    open_pane += 1
+                    open_since = r
+                    open_acc, late_rank = self._empty(), 0
+                open_acc = self._add(open_acc, row)
+                late_rank += 1
+
         if watermark is not None and watermark >= end and not pane0_done:
             if seen > 0:
                 emit(0, pane0, seen)
             pane0_done, pane0 = True, self._empty()
-        expired = watermark is not None and watermark >= end + self.lateness
-        if expired:
+        if watermark is not None and watermark >= end + self.lateness:
             pending = (late_rank % self.every) if self.every is not None else late_rank
-            if self.every is not None and pending > 0:
-                emit(open_pane, open_acc, pending)
-            elif self.every is None and open_pane > 0 and pending > 0:
+            if pending > 0 and (self.every is not None or open_pane > 0):
                 emit(open_pane, open_acc, pending)
+            return None
+        return [pane0_done, pane0, late_rank, open_pane, open_since, open_acc, window_acc, seen]
+
+    def _deadline(self, ws, st) -> int:
+        """Spark-watermark timestamp (ms) at which this window needs attention next."""
+        end = ws + self.size
+        target = end if not st[0] else end + self.lateness
+        # Spark's watermark trails the batch watermark by the lag; a timeout
+        # fires once Spark's watermark passes it, i.e. once W reaches the target.
+        return target // 1000 - WATERMARK_LAG_MS - 1
+
+    def __call__(self, key, pdfs, state):
+        k, bucket = key[0], key[1]
+        rows = [] if state.hasTimedOut else _sorted_rows(pdfs, self.fields)
+        if bucket is None or bucket < 0:
+            return
+        windows = {int(w): st for w, st in json.loads(state.get[0]).items()} if state.exists else {}
+        by_window: dict[int, list] = {}
+        for row in rows:
+            by_window.setdefault(int(row["ws_us"]), []).append(row)
+        spark_wm = state.getCurrentWatermarkMs()
+        base_wm = (spark_wm + WATERMARK_LAG_MS) * 1000 if spark_wm > 0 else None
+        # The batch watermark reached in this call: the latest of its rows'.
+        call_wm = base_wm
+        for row in rows:
+            w = row["wm_us"]
+            if w is not None:
+                call_wm = int(w) if call_wm is None else max(call_wm, int(w))
+        out: list = []
+        for ws in sorted(set(windows) | set(by_window)):
+            st = windows.get(ws) or self._new_window()
+            new = self._window(k, ws, st, by_window.get(ws, []), base_wm, out)
+            if new is not None and call_wm is not None:
+                new = self._window(k, ws, new, [], call_wm, out)
+            if new is None:
+                windows.pop(ws, None)
+            else:
+                windows[ws] = new
+        if windows:
+            state.update((json.dumps(windows),))
+            deadline = min(self._deadline(ws, st) for ws, st in windows.items())
+            state.setTimeoutTimestamp(int(max(deadline, spark_wm)))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((pane0_done, json.dumps(pane0), late_rank, open_pane, open_since,
-                          json.dumps(open_acc), json.dumps(window_acc), seen))
-            # Spark's watermark trails the batch watermark by the lag; a timeout
-            # fires once Spark's watermark passes it, i.e. once W reaches the target.
-            target = (end if not pane0_done else end + self.lateness) // 1000 - WATERMARK_LAG_MS - 1
-            current = state.getCurrentWatermarkMs()
-            state.setTimeoutTimestamp(int(max(target, current)))
         if out:
             yield pd.DataFrame(out)
 
@@ -191,8 +236,9 @@ def pane_input(records: DataFrame, key: str, window_seconds: int, reducer: str,
     """Project the record stream to what the state function needs, on the JVM side."""
     size = window_seconds * MICROS
     ev = F.unix_micros("event_ts")
-    cols = [F.col(key).alias("k"),
-            F.coalesce(ev - F.pmod(ev, F.lit(size)), F.lit(-1)).alias("ws_us"),
+    ws = F.coalesce(ev - F.pmod(ev, F.lit(size)), F.lit(-1))
+    bucket = F.when(ws >= 0, F.floor(ws / F.lit(max(BUCKET_SECONDS, window_seconds) * MICROS))).otherwise(F.lit(-1))
+    cols = [F.col(key).alias("k"), ws.alias("ws_us"), bucket.cast("long").alias("bucket"),
             "message_id", F.unix_micros("received_at").alias("r_us"), "batch", "wm_us",
             F.timestamp_micros(F.coalesce(F.col("wm_us"), F.lit(WATERMARK_LAG_MS * 1000))).alias("wm_ts")]
     if reducer == "pair":
@@ -210,5 +256,5 @@ def panes(records: DataFrame, key: str, window_seconds: int, lateness_seconds: i
     fn = PaneFunction(window_seconds, lateness_seconds, reducer, every, delay_seconds, k)
     src = pane_input(records, key, window_seconds, reducer, seed, item_fields)
     return (src.withWatermark("wm_ts", f"{WATERMARK_LAG_MS} milliseconds")
-            .groupBy("k", "ws_us")
+            .groupBy("k", "bucket")
             .applyInPandasWithState(fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
