@@ -57,16 +57,18 @@ def test_closest_pair_hand_cases(spark):
             ("coin", 0, 1, A[0], A[1]), ("coin", 0, 2, B[0], B[1]), ("coin", 0, 3, A[0], A[1]),
             ("tie", 0, 1, A[0], A[1]), ("tie", 0, 2, A[0], A[1]), ("tie", 0, 3, A[0], A[1]),
             ("one", 0, 1, A[0], A[1]), (None, 0, 5, A[0], A[1]), (None, 0, 4, B[0], B[1])]
-    best = {r.g: r for r in closest_pairs(_brute(spark, rows), ["g", "w"]).collect()}
-    assert (best["two"].id_a, best["two"].id_b) == (1, 2) and abs(best["two"].min_distance - 2.119624) < 1e-6
-    assert (best["coin"].id_a, best["coin"].id_b, best["coin"].min_distance) == (1, 3, 0.0)
-    assert (best["tie"].id_a, best["tie"].id_b) == (1, 2)
-    assert "one" not in best
-    assert (best[None].id_a, best[None].id_b) == (4, 5)
-
-
-def _check_against_all_pairs(spark, pts, keys):
-    grid = {tuple(r[k] for k in keys): (r.id_a, r.id_b, r.min_distance) for r in closest_pairs(pts, keys).collect()}
+    for small in (48, 0):
+        best = {r.g: r for r in closest_pairs(_brute(spark, rows), ["g", "w"], small_group=small).collect()}
+        assert (best["two"].id_a, best["two"].id_b) == (1, 2) and abs(best["two"].min_distance - 2.119624) < 1e-6
+        assert (best["coin"].id_a, best["coin"].id_b, best["coin"].min_distance) == (1, 3, 0.0)
+        assert (best["tie"].id_a, best["tie"].id_b) == (1, 2)
+        assert "one" not in best
+        assert (best[None].id_a, best[None].id_b) == (4, 5)
+
+
+def _check_against_all_pairs(spark, pts, keys, small_group=48):
+    grid = {tuple(r[k] for k in keys): (r.id_a, r.id_b, r.min_distance)
+            for r in closest_pairs(pts, keys, small_group=small_group).collect()}
     allp = spark_rows(group_pairs(pts, keys).select(*keys, "id_a", "id_b", "distance_km"))
     want = {}
     for g, sub in allp.groupby(keys, dropna=False):
@@ -86,6 +88,12 @@ def test_closest_pairs_equal_all_pairs(spark, odd):
     _check_against_all_pairs(spark, pts, ["pddistrict", "ws_us"])
 
 
+def test_closest_pairs_grid_on_small_windows(spark, sf001):
+    # Force the grid path on the 10-second groups, most of them tiny.
+    pts = geo_jobs._windowed_points(spark, sf001, 10).where("valid")
+    _check_against_all_pairs(spark, pts, ["pddistrict", "ws_us"], small_group=0)
+
+
 def test_closest_pairs_spread_points(spark):
     # Made-up scattered points with no coincidences, across the antimeridian.
     rng = np.random.default_rng(7)
