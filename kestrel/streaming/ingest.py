@@ -37,6 +37,9 @@ REDELIVERY_HORIZON_SECONDS = 6 * 3600
 # Watermark of the end-of-input marker of a bounded replay (2200-01-01, in us).
 END_MARKER_US = 7258118400000000
 
+# Epoch folder of the end-of-input marker, above any real micro-batch id.
+END_EPOCH = 999_999_999_999
+
 RECORD_COLUMNS = ["message_id", "received_at", "event_ts", "batch", "wm_us"] + RECORD_FIELDS
 
 
@@ -180,7 +183,9 @@ def mark_end_of_input(spark: SparkSession, paths: IngestPaths) -> None:
               "pddistrict string, category string, dayofweek string, descript string, resolution string, "
               "address string, latitude double, longitude double, location string")
     row = [(None, None, None, None, END_MARKER_US) + (None,) * 10]
-    spark.createDataFrame(row, schema).write.mode("overwrite").parquet(f"{paths.records}/epoch=end")
+    # A numeric epoch keeps the partition column's type the same for readers
+    # that listed the folder before the marker was written.
+    spark.createDataFrame(row, schema).write.mode("overwrite").parquet(f"{paths.records}/epoch={END_EPOCH}")
 
 
 def read_records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
