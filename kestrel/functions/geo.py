@@ -158,12 +158,6 @@ def with_geodesic_km(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
     return df.withColumn(out, geodesic_km(lat1, lon1, lat2, lon2))
 
 
-def format_km_label(km) -> Column:
-    """``distance:`` + km rounded half away from zero to two decimals + ``kilometer``."""
-    rounded = F.round(_c(km), 2)
-    return F.when(rounded.isNotNull(), F.concat(F.lit("distance:"), F.format_number(rounded, 2).alias("x"), F.lit("kilometer")))
-
-
 def label_text(km) -> Column:
     """Distance label without grouping separators."""
     rounded = F.round(_c(km), 2)

@@ -7,7 +7,6 @@ null is one group.  The flagship job is ``district_counts_10s_batch``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.functions.timefn import window_start
 from kestrel.operators.counts import count_by, count_in_windows, fanout_counts, with_reference_window_columns
