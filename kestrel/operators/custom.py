@@ -106,3 +106,50 @@ def combine_per_key(df: DataFrame, keys: list[str], combine: CombineFn, value_ty
         return pd.DataFrame([row], columns=keys + ["value"])
 
     return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(final, out_schema)
+
+
+def combine_per_key_stream(records: DataFrame, keys: list[str], combine: CombineFn, value_type: str,
+                           window_seconds: int, lateness_seconds: int, ts: str = "event_ts",
+                           watermark_col: str = "wm_ts") -> DataFrame:
+    """The streaming form of ``combine_per_key`` over event-time windows.
+
+    Each (keys, window) keeps its accumulator in group state; every
+    micro-batch that adds rows emits the window's current ``extract`` (update
+    semantics), and the state is dropped once the stream watermark passes the
+    window end plus the allowed lateness.  ``watermark_col`` is the column
+    Spark's watermark is defined on.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    size = window_seconds * 1_000_000
+    ev = F.unix_micros(ts)
+    expire_us = size + lateness_seconds * 1_000_000
+    # Records whose batch watermark is already past the window's expiry are dropped.
+    src = (records.withColumn("ws_us", ev - F.pmod(ev, F.lit(size))).where(F.col("ws_us").isNotNull())
+           .where(F.unix_micros(watermark_col) < F.col("ws_us") + expire_us))
+    fields = [f.name for f in src.schema.fields]
+    key_fields = [src.schema[k] for k in keys]
+    out_schema = T.StructType(key_fields + [T.StructField("ws_us", T.LongType()),
+                                            T.StructField("value", T._parse_datatype_string(value_type))])
+
+    def fn(key, pdfs, state):
+        acc = pickle.loads(state.get[0]) if state.exists else combine.create()
+        ws = key[-1]
+        if state.hasTimedOut:
+            state.remove()
+            return
+        added = False
+        for pdf in pdfs:
+            for r in pdf[fields].to_dict("records"):
+                acc = combine.add(acc, r)
+                added = True
+        state.update((pickle.dumps(acc),))
+        state.setTimeoutTimestamp(max(int((ws + expire_us) // 1000), state.getCurrentWatermarkMs()))
+        if added:
+            row = dict(zip(keys + ["ws_us"], list(key)))
+            row["value"] = combine.extract(acc)
+            yield pd.DataFrame([row], columns=keys + ["ws_us", "value"])
+
+    return (src.withWatermark(watermark_col, "1 millisecond").groupBy(*keys, "ws_us")
+            .applyInPandasWithState(fn, out_schema, "acc binary", "update", GroupStateTimeout.EventTimeTimeout))

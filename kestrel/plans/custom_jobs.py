@@ -80,3 +80,33 @@ SELECT pddistrict, make_timestamp((epoch_us(timestamp) // 60000000) * 60000000)
        avg(latitude) AS mean_latitude
 FROM incidents GROUP BY ALL
 """
+
+
+def user_combine_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean-latitude aggregate per district and minute window on the message stream.
+
+    Runs the stream over the stored log and returns each window's final value
+    (the last update emitted for it).
+    """
+    from pyspark.sql import Window
+
+    from kestrel.operators.custom import combine_per_key_stream
+    from kestrel.session import scratch_folder
+    from kestrel.sources.sinks import write_epoch, read_epochs
+    from kestrel.streaming.jobs import ingest, record_stream
+
+    base = scratch_folder(spark, "user-combine-60s")
+    paths = ingest(spark, f"{folder.rstrip('/')}/incident_messages.parquet", base, "timestamp")
+    recs = record_stream(spark, paths).withColumn("wm_ts", F.timestamp_micros(F.coalesce("wm_us", F.lit(1000))))
+    updates = combine_per_key_stream(recs.select("pddistrict", "event_ts", "latitude", "wm_ts", "message_id"),
+                                     ["pddistrict"], MeanLatitude(), "double", 60, 86400)
+    out = f"{base}/updates"
+    q = (updates.writeStream.outputMode("update")
+         .foreachBatch(lambda df, e: write_epoch(df.withColumn("update", F.lit(e)), out, e))
+         .option("checkpointLocation", f"{base}/_combine_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination(1800)
+    last = Window.partitionBy("pddistrict", "ws_us").orderBy(F.col("update").desc())
+    final = read_epochs(spark, out).withColumn("__r", F.row_number().over(last)).where("__r = 1")
+    return final.select("pddistrict", ntz_from_micros("ws_us").alias("window_start"),
+                        ntz_from_micros(F.col("ws_us") + 60 * MICROS).alias("window_end"),
+                        F.col("value").alias("mean_latitude"))

@@ -19,3 +19,18 @@ def test_windowed_map(spark, sf0001):
 
 def test_combine_per_key(spark, odd):
     assert_same(cj.user_combine_per_key(spark, odd), odd, cj.MEAN_LATITUDE_SQL)
+
+
+def test_combine_per_key_stream(spark, sf001):
+    got = cj.user_combine_per_key_stream(spark, sf001)
+    # Over the ok records of the log: the stream keeps every record within 24 h lateness.
+    from kestrel.plans import message_jobs as mj
+    recs = mj.classified_records(spark, sf001, "pddistrict", "timestamp", 60, 86400).where("timing != 'dropped'")
+    from kestrel.functions.timefn import window_start
+    want = recs.groupBy("pddistrict", window_start("event_ts", 60).alias("window_start")).agg(
+        F.avg("latitude").alias("mean_latitude"))
+    g = {(r.pddistrict, r.window_start): r.mean_latitude for r in got.collect()}
+    w = {(r.pddistrict, r.window_start): r.mean_latitude for r in want.collect()}
+    assert set(g) == set(w)
+    for k, v in w.items():
+        assert (v is None and g[k] is None) or abs(v - g[k]) < 1e-9
