@@ -58,3 +58,20 @@ def test_fanout_stream_totals(spark, sf0001):
     d = t.where("key_kind = 'pddistrict'").select("window_start", "v")
     c = t.where("key_kind = 'category'").select("window_start", "v")
     same(d, c)
+
+
+def test_pair_and_sample_streams_equal_backfill(spark, sf001):
+    from kestrel.plans import pane_backfills as pb
+    s = jobs.district_closest_pair_10s_stream(spark, sf001)
+    b = pb.district_closest_pair_10s_backfill(spark, sf001).select(*s.columns)
+    key = ["pddistrict", "window_start", "pane_index"]
+    sk = {tuple(r[c] for c in key): r for r in s.collect()}
+    bk = {tuple(r[c] for c in key): r for r in b.collect()}
+    assert set(sk) == set(bk)
+    for k, r in bk.items():
+        assert (sk[k].pdid_a, sk[k].pdid_b) == (r.pdid_a, r.pdid_b), (k, sk[k], r)
+        if r.min_distance is not None:
+            assert abs(sk[k].min_distance - r.min_distance) < 1e-9
+    ss = jobs.district_sample_60s_stream(spark, sf001)
+    sb = pb.district_sample_60s_backfill(spark, sf001).select(*ss.columns)
+    same(ss, sb)
