@@ -6,7 +6,7 @@
   WGS-84 ellipsoid, by Vincenty's inverse method (Survey Review, 1975),
   vectorised over Arrow batches.
 - ``with_pair_geometry``: midpoint, distance label and GeoJSON segment of a
-  pair, as the reference's map drawing shows them.
+  pair, as the distance map draws them.
 """
 
 from __future__ import annotations

@@ -32,12 +32,14 @@ def count_in_windows(df: DataFrame, key: str, seconds: int, ts: str = "timestamp
                     ntz_from_micros(F.col("__ws") + seconds * MICROS).alias("window_end")))
 
 
-def with_reference_window_columns(counts: DataFrame, name: str = "count") -> DataFrame:
-    """The windowed count as the reference writes it: a double ``value``,
+def with_count_table_columns(counts: DataFrame, name: str = "count") -> DataFrame:
+    """The windowed count as the count table stores it: a double ``value``,
     ``watermark`` at window end minus 1 microsecond and ``late`` false.
 
-    The reference takes the element timestamp of a combined pane, which is the
-    window's maximum timestamp, so its ``late`` test never holds.
+    The table's ``watermark`` is the element timestamp of a combined pane,
+    which is the window's last instant, so its ``late`` test
+    (``watermark + 1 us < window_end``) never holds; real lateness is in the
+    panes' ``timing``.
     """
     watermark = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("window_end"))
     late = F.timestamp_add("MICROSECOND", F.lit(1), watermark) < F.col("window_end")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.timefn import MICROS, ntz_from_micros, window_start_micros
-from kestrel.operators.counts import with_reference_window_columns
+from kestrel.operators.counts import with_count_table_columns
 from kestrel.operators.lateness import (DAY, DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, accumulate_pane_counts,
                                         batch_of, classify, count_panes, delay_panes, pane_counts)
 from kestrel.operators.messages import (DECODED_COLUMNS, decode_messages, deliveries_event_time, ok_records,
@@ -116,10 +116,10 @@ def stream_batch_metrics(spark: SparkSession, folder: str, attr: str = "timestam
 
 def count_pane_rows(spark: SparkSession, folder: str, key: str, n: int, attr: str = "timestamp",
                     window_seconds: int = 10, lateness_seconds: int = DAY) -> DataFrame:
-    """Discarding count panes with the reference's window columns, for any key and firing count."""
+    """Discarding count panes with the count table's columns, for any key and firing count."""
     c = classified_records(spark, folder, key, attr, window_seconds, lateness_seconds)
     counts = pane_counts(count_panes(c, key, n), key)
-    return with_reference_window_columns(counts, "n").select(
+    return with_count_table_columns(counts, "n").select(
         key, "value", "window_start", "window_end", "watermark", "late", "pane_index", "timing")
 
 

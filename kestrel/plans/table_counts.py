@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.functions.timefn import window_start
-from kestrel.operators.counts import count_by, count_in_windows, fanout_counts, with_reference_window_columns
+from kestrel.operators.counts import count_by, count_in_windows, fanout_counts, with_count_table_columns
 from kestrel.schemas import INCIDENT_COLUMNS
 from kestrel.sources.tables import INCIDENTS, read_incidents_sql, read_table
 
@@ -45,20 +45,20 @@ def incidents_by_time(spark: SparkSession, folder: str,
     return read_incidents_sql(spark, folder, query).select(*INCIDENT_COLUMNS)
 
 
-def _windowed_reference_counts(spark: SparkSession, folder: str, key: str, seconds: int) -> DataFrame:
+def _windowed_table_counts(spark: SparkSession, folder: str, key: str, seconds: int) -> DataFrame:
     counts = count_in_windows(read_table(spark, folder, INCIDENTS), key, seconds, name="__n")
-    return with_reference_window_columns(counts, "__n").select(
+    return with_count_table_columns(counts, "__n").select(
         key, "value", "window_start", "window_end", "watermark", "late")
 
 
 def district_counts_10s_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Incidents per district and 10-second window, with the reference's window columns."""
-    return _windowed_reference_counts(spark, folder, "pddistrict", 10)
+    """Incidents per district and 10-second window, with the count table's window columns."""
+    return _windowed_table_counts(spark, folder, "pddistrict", 10)
 
 
 def category_counts_10s_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Incidents per category and 10-second window, with the reference's window columns."""
-    return _windowed_reference_counts(spark, folder, "category", 10)
+    """Incidents per category and 10-second window, with the count table's window columns."""
+    return _windowed_table_counts(spark, folder, "category", 10)
 
 
 def district_counts_60s_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _bounds(df: DataFrame, window_seconds: int) -> list:
             ntz_from_micros(F.col("ws_us") + window_seconds * MICROS).alias("window_end")]
 
 
-def reference_count_shape(key: str, window_seconds: int):
+def count_table_shape(key: str, window_seconds: int):
     def shape(df: DataFrame) -> DataFrame:
         end = ntz_from_micros(F.col("ws_us") + window_seconds * MICROS)
         wm = F.timestamp_add("MICROSECOND", F.lit(-1), end)
@@ -94,7 +94,7 @@ def reference_count_shape(key: str, window_seconds: int):
 
 
 def append_count_table(path: str, key: str):
-    """Also append each pane to the reference's count table (no pane columns)."""
+    """Also append each pane to the count table (its six columns, no pane columns)."""
     def extra(shaped: DataFrame, epoch: int) -> None:
         write_epoch(shaped.select(key, "value", "window_start", "window_end", "watermark", "late"), path, epoch)
     return extra
@@ -109,7 +109,7 @@ def count_stream(spark: SparkSession, folder: str, key: str, every: int, base: s
     base = base or scratch_folder(spark, f"{key}-counts-10s")
     paths = paths or ingest(spark, _log_path(folder), base, "timestamp")
     out = f"{base}/{key}-10s"
-    sink = PaneSink(out, reference_count_shape(key, 10), extra=append_count_table(f"{out}/count_table", key))
+    sink = PaneSink(out, count_table_shape(key, 10), extra=append_count_table(f"{out}/count_table", key))
     return read_epochs(spark, run_panes(spark, paths, out, sink, key=key, window_seconds=10, lateness_seconds=DAY,
                                         reducer="count", every=every))
 
@@ -244,7 +244,7 @@ def district_window_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{base}/district-10s"
     totals = f"{base}/totals"
     merge = TotalsMerge(totals, "pddistrict")
-    sink = PaneSink(out, reference_count_shape("pddistrict", 10), log=False, extra=lambda df, e: merge(df, e))
+    sink = PaneSink(out, count_table_shape("pddistrict", 10), log=False, extra=lambda df, e: merge(df, e))
     run_panes(spark, paths, out, sink, key="pddistrict", window_seconds=10, lateness_seconds=DAY, reducer="count",
               every=1)
     return latest_version(spark, totals)

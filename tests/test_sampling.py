@@ -9,7 +9,7 @@ from .compare import assert_same
 
 
 def _letters(spark):
-    # Ten rows of letter pairs, as in the reference's demo.
+    # Ten made-up rows of letter pairs.
     rows = [(i, [chr(65 + 2 * i), chr(66 + 2 * i)]) for i in range(10)]
     return spark.createDataFrame(rows, "id long, item array<string>")
 

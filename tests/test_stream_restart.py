@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.plans import message_jobs as mj
 from kestrel.sources.messages import message_stream
 from kestrel.streaming.ingest import IngestPaths, mark_end_of_input, start_ingest
-from kestrel.streaming.jobs import PaneSink, reference_count_shape, run_panes
+from kestrel.streaming.jobs import PaneSink, count_table_shape, run_panes
 from kestrel.sources.sinks import read_epochs
 
 
@@ -34,7 +34,7 @@ def test_restart_equals_backfill(spark, sf001):
     os.makedirs(src)
     paths = IngestPaths(f"{root}/ingest")
     out = f"{root}/panes"
-    sink = PaneSink(out, reference_count_shape("pddistrict", 10), log=False)
+    sink = PaneSink(out, count_table_shape("pddistrict", 10), log=False)
     args = dict(key="pddistrict", window_seconds=10, lateness_seconds=86400, reducer="count", every=1)
     for n, part in enumerate((files[:3], files[3:])):
         for i, f in enumerate(part):
