@@ -13,8 +13,9 @@ Late records fire again either after every ``n`` of them (count firing) or
 60 seconds after the first late arrival of a pane (delay firing).
 
 The watermark needs one number per batch, so the records are reduced to one
-row per batch first; the running maximum runs over that small table and is
-joined back (AQE broadcasts it when its measured size is small).
+row per batch first; the running maximum runs over that table in two levels
+(inside blocks of batches, then across blocks) and is joined back (AQE
+broadcasts it when its measured size is small).
 """
 
 from __future__ import annotations
@@ -36,11 +37,34 @@ def batch_of(received_at, batch_seconds: int = DEFAULT_BATCH_SECONDS):
                    / F.lit(batch_seconds * MICROS)).cast("bigint")
 
 
+# Batches per block of the two-level running maximum (4096 x 5 s, under 6 h).
+BLOCK_BATCHES = 4096
+
+
+def running_max_before(per_batch: DataFrame, value: str, out: str, block: int = BLOCK_BATCHES) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over rows of earlier batches (null for none).
+
+    Two levels, so no window runs over the whole table in one task: a running
+    maximum inside blocks of ``block`` consecutive batches (one window
+    partition per block), and an exclusive running maximum over the one-row-
+    per-block table of block maxima, joined back by block.
+    """
+    with_block = per_batch.withColumn("__block", F.floor(F.col("batch") / F.lit(block)))
+    inside = Window.partitionBy("__block").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    local = with_block.withColumn("__in", F.max(value).over(inside))
+    blocks = with_block.groupBy("__block").agg(F.max(value).alias("__bmax"))
+    earlier_blocks = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = blocks.select("__block", F.max("__bmax").over(earlier_blocks).alias("__pre"))
+    return (local.join(prefix, "__block", "left")
+            .withColumn(out, F.greatest("__in", "__pre"))
+            .drop("__block", "__in", "__pre"))
+
+
 def batch_watermarks(records: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """One row per batch holding records: batch, wm_us (null when no earlier batch)."""
     per_batch = records.groupBy("batch").agg(F.max(F.unix_micros("event_ts")).alias("__bmax"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch", (F.max("__bmax").over(earlier) - delay_seconds * MICROS).alias("wm_us"))
+    before = running_max_before(per_batch, "__bmax", "__before")
+    return before.select("batch", (F.col("__before") - delay_seconds * MICROS).alias("wm_us"))
 
 
 def classify(records: DataFrame, key: str, window_seconds: int, lateness_seconds: int,

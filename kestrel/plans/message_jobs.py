@@ -8,13 +8,14 @@ the same log, however the stream was cut into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.timefn import MICROS, ntz_from_micros, window_start_micros
 from kestrel.operators.counts import with_count_table_columns
 from kestrel.operators.lateness import (DAY, DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, accumulate_pane_counts,
-                                        batch_of, classify, count_panes, delay_panes, pane_counts)
+                                        batch_of, classify, count_panes, delay_panes, pane_counts,
+                                        running_max_before)
 from kestrel.operators.messages import (DECODED_COLUMNS, decode_messages, deliveries_event_time, ok_records,
                                         quarantine_rows)
 from kestrel.sources.tables import CHECKPOINTS, INCIDENTS, MESSAGES, read_table
@@ -100,9 +101,9 @@ def stream_batch_metrics(spark: SparkSession, folder: str, attr: str = "timestam
     classes = c.groupBy("batch").agg(F.count(F.when(t == "on_time", 1)).alias("on_time"),
                                      F.count(F.when(t == "late", 1)).alias("late"),
                                      F.count(F.when(t == "dropped", 1)).alias("dropped"))
-    per = deliveries.join(news, "batch", "left").join(classes, "batch", "left")
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    wm = F.max("__bmax").over(earlier) - DEFAULT_DELAY_SECONDS * MICROS
+    per = running_max_before(deliveries.join(news, "batch", "left").join(classes, "batch", "left"),
+                             "__bmax", "__before")
+    wm = F.col("__before") - DEFAULT_DELAY_SECONDS * MICROS
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

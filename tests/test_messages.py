@@ -30,3 +30,19 @@ def test_hourly_and_metrics(spark, odd):
 
 def test_reconciliation(spark, sf001):
     assert_same(mj.replay_slice_reconciliation(spark, sf001), sf001, mj.RECONCILIATION_SQL)
+
+
+def test_running_max_blocks(spark):
+    import random
+
+    from kestrel.operators.lateness import running_max_before
+    rnd = random.Random(3)
+    # Made-up batches with gaps and missing values.
+    rows = [(b, rnd.choice([None, rnd.randint(0, 1000)])) for b in sorted(rnd.sample(range(200), 60))]
+    df = spark.createDataFrame(rows, "batch long, v long")
+    got = {r.batch: r.m for r in running_max_before(df, "v", "m", block=7).collect()}
+    best = None
+    for b, v in rows:
+        assert got[b] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
