@@ -29,33 +29,30 @@ VINCENTY_ITERATIONS = 200
 VINCENTY_TOLERANCE = 1e-12
 
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
-# "(" latitude "," longitude ")", blanks allowed around each number.
-LOCATION_PATTERN = rf"^\(\s*({_NUMBER})\s*,\s*({_NUMBER})\s*\)$"
+# "(" latitude "," longitude ")", blanks allowed around each number, nothing else.
+LOCATION_PATTERN = rf"^\(\s*({_NUMBER})\s*,\s*({_NUMBER})\s*\)\z"
 
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def location_latitude(location) -> Column:
-    loc = _c(location)
-    lat = F.regexp_extract(loc, LOCATION_PATTERN, 1).try_cast("double")
-    lon = F.regexp_extract(loc, LOCATION_PATTERN, 2).try_cast("double")
-    return F.when(_valid(loc, lat, lon), lat)
+def _raw(location, group: int) -> Column:
+    # No match extracts "", which try_cast turns into null.
+    return F.regexp_extract(_c(location), LOCATION_PATTERN, group).try_cast("double")
 
 
-def location_longitude(location) -> Column:
-    loc = _c(location)
-    lat = F.regexp_extract(loc, LOCATION_PATTERN, 1).try_cast("double")
-    lon = F.regexp_extract(loc, LOCATION_PATTERN, 2).try_cast("double")
-    return F.when(_valid(loc, lat, lon), lon)
+def location_valid(location) -> Column:
+    """True when the text is a well-formed point with latitude in [-90, 90] and longitude in [-180, 180]."""
+    return F.coalesce((F.abs(_raw(location, 1)) <= 90.0) & (F.abs(_raw(location, 2)) <= 180.0), F.lit(False))
 
 
-def _valid(loc: Column, lat: Column, lon: Column) -> Column:
-    return F.coalesce(
-        loc.rlike(LOCATION_PATTERN) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0),
-        F.lit(False),
-    )
+def location_latitude(location) -> Column:
+    return F.when(location_valid(location), _raw(location, 1))
+
+
+def location_longitude(location) -> Column:
+    return F.when(location_valid(location), _raw(location, 2))
 
 
 def with_location(df: DataFrame, location: str = "location", lat: str = "latitude", lon: str = "longitude",
@@ -64,16 +61,12 @@ def with_location(df: DataFrame, location: str = "location", lat: str = "latitud
 
     Valid means ``(`` latitude ``,`` longitude ``)`` with plain decimal numbers,
     latitude in [-90, 90] and longitude in [-180, 180]; otherwise both are null.
+    The expressions are kept small (two extractions, one range test each)
+    because filters on them are pushed into the scan and inlined there.
     """
-    loc = F.col(location)
-    raw_lat = F.regexp_extract(loc, LOCATION_PATTERN, 1).try_cast("double")
-    raw_lon = F.regexp_extract(loc, LOCATION_PATTERN, 2).try_cast("double")
-    ok = _valid(loc, raw_lat, raw_lon)
-    return (df.withColumn("__loc_ok", ok)
-              .withColumn(lat, F.when(F.col("__loc_ok"), raw_lat))
-              .withColumn(lon, F.when(F.col("__loc_ok"), raw_lon))
-              .withColumn(valid, F.col("__loc_ok"))
-              .drop("__loc_ok"))
+    return (df.withColumn(valid, location_valid(location))
+              .withColumn(lat, F.when(F.col(valid), _raw(location, 1)))
+              .withColumn(lon, F.when(F.col(valid), _raw(location, 2))))
 
 
 def coordinates_valid(lat1, lon1, lat2, lon2) -> Column:

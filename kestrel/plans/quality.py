@@ -48,9 +48,9 @@ SELECT 'repeated_row' AS "check", (SELECT total FROM t) - (SELECT n FROM d) AS f
 UNION ALL SELECT 'missing_district', count(*) FILTER (WHERE pddistrict IS NULL OR trim(pddistrict) = ''), count(*) FROM incidents
 UNION ALL SELECT 'missing_category', count(*) FILTER (WHERE category IS NULL OR trim(category) = ''), count(*) FROM incidents
 UNION ALL SELECT 'bad_location', count(*) FILTER (WHERE NOT coalesce(
-    regexp_matches(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)$')
-    AND TRY_CAST(regexp_extract(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)$', 1) AS DOUBLE) BETWEEN -90 AND 90
-    AND TRY_CAST(regexp_extract(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)$', 3) AS DOUBLE) BETWEEN -180 AND 180, false)),
+    regexp_matches(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)\\z')
+    AND TRY_CAST(regexp_extract(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)\\z', 1) AS DOUBLE) BETWEEN -90 AND 90
+    AND TRY_CAST(regexp_extract(location, '^\\(\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*,\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*\\)\\z', 3) AS DOUBLE) BETWEEN -180 AND 180, false)),
     count(*) FROM incidents
 UNION ALL SELECT 'bad_dayofweek', count(*) FILTER (WHERE dayofweek IS NULL OR dayofweek NOT IN
     ('Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday')), count(*) FROM incidents
