@@ -347,3 +347,21 @@ SELECT lower_watermark, upper_watermark, runs,
        AND epoch_us(i.timestamp) / 1e6 < upper_watermark AND i.pdid NOT IN (SELECT pdid FROM carried)) AS missing
 FROM sl
 """
+
+
+def incident_counts_10s_fanout_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Both branches of the 10-second fan-out (district per late record, category per five), from the stored log."""
+    cols = ["value", "window_start", "window_end", "watermark", "late", "pane_index", "timing"]
+    d = district_counts_10s_backfill(spark, folder)
+    c = category_counts_10s_panes(spark, folder)
+    return (d.select(F.lit("pddistrict").alias("key_kind"), F.col("pddistrict").alias("key_value"), *cols)
+            .unionByName(c.select(F.lit("category").alias("key_kind"), F.col("category").alias("key_value"), *cols)))
+
+
+FANOUT_PANES_10S_SQL = f"""
+SELECT 'pddistrict' AS key_kind, pddistrict AS key_value, value, window_start, window_end, watermark, late,
+       pane_index, timing FROM ({DISTRICT_PANES_10S_SQL})
+UNION ALL
+SELECT 'category', category, value, window_start, window_end, watermark, late, pane_index, timing
+FROM ({CATEGORY_PANES_10S_SQL})
+"""

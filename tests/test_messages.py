@@ -46,3 +46,7 @@ def test_running_max_blocks(spark):
         assert got[b] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_fanout_backfill(spark, sf001):
+    assert_same(mj.incident_counts_10s_fanout_backfill(spark, sf001), sf001, mj.FANOUT_PANES_10S_SQL)

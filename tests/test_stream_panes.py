@@ -75,3 +75,8 @@ def test_pair_and_sample_streams_equal_backfill(spark, sf001):
     ss = jobs.district_sample_60s_stream(spark, sf001)
     sb = pb.district_sample_60s_backfill(spark, sf001).select(*ss.columns)
     same(ss, sb)
+
+
+def test_fanout_stream_equals_backfill(spark, sf001):
+    s = jobs.incident_counts_10s_fanout_stream(spark, sf001)
+    same(s, mj.incident_counts_10s_fanout_backfill(spark, sf001).select(*s.columns))
