@@ -278,3 +278,21 @@ def district_running_counts_stream(spark: SparkSession, folder: str) -> DataFram
          .option("checkpointLocation", f"{base}/_running_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination(TIMEOUT_SECONDS)
     return latest_version(spark, table)
+
+
+def bad_message_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table the ingest stream appends to as it runs over the message log."""
+    from kestrel.streaming.ingest import read_quarantine
+
+    base = scratch_folder(spark, "quarantine")
+    paths = ingest(spark, _log_path(folder), base, "timestamp", bounded=False)
+    return read_quarantine(spark, paths)
+
+
+def stream_batch_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-batch metrics recorded by the ingest stream as it runs (no second read of the log)."""
+    from kestrel.streaming.ingest import read_metrics
+
+    base = scratch_folder(spark, "batch-metrics")
+    paths = ingest(spark, _log_path(folder), base, "timestamp", bounded=False)
+    return read_metrics(spark, paths)

@@ -56,3 +56,11 @@ def test_ingest_equals_batch(spark, sf001):
     q2 = start_ingest(spark, message_stream(spark, src, 1), paths, "timestamp")
     q2.awaitTermination(600)
     assert read_records(spark, paths).count() == want.count()
+
+
+def test_registered_stream_forms(spark, sf001):
+    from kestrel.streaming import jobs
+    a, b = jobs.stream_batch_metrics_stream(spark, sf001), mj.stream_batch_metrics(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a, b = jobs.bad_message_quarantine_stream(spark, sf001), mj.bad_message_quarantine(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
