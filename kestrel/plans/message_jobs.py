@@ -365,3 +365,12 @@ UNION ALL
 SELECT 'category', category, value, window_start, window_end, watermark, late, pane_index, timing
 FROM ({CATEGORY_PANES_10S_SQL})
 """
+
+
+def repair_district_count_table(spark: SparkSession, folder: str, table_path: str) -> int:
+    """Recompute the 10-second district panes from the stored log and replace their windows in the
+    count table at ``table_path`` (partitioned by window day), leaving other days untouched."""
+    from kestrel.sources.sinks import replace_windows
+
+    return replace_windows(spark, table_path, district_counts_10s_backfill(spark, folder),
+                           ["pddistrict", "window_start"])

@@ -51,3 +51,38 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     if top is None:
         return None
     return df.where(F.col("v") == top).drop("v")
+
+
+def replace_windows(spark: SparkSession, table_path: str, fresh: DataFrame, keys: list[str],
+                    window_col: str = "window_start", partition_col: str = "window_day") -> int:
+    """Replace, in a table partitioned by window day, every window ``fresh`` holds.
+
+    The rows of the affected days are read, the affected windows (by
+    ``keys``) are dropped and the fresh rows added; only those day partitions
+    are overwritten (dynamic partition overwrite), so other days' files are
+    untouched.  The merged rows are checkpointed to the session's checkpoint
+    folder first, because the write replaces partitions the merge reads.
+    Returns the number of days rewritten.
+    """
+    from kestrel.session import checkpoint_root
+
+    checkpoint_root(spark)
+    fresh = fresh.withColumn(partition_col, F.to_date(F.col(window_col)))
+    days = fresh.select(partition_col).distinct()
+    if path_exists(spark, table_path):
+        current = spark.read.parquet(table_path)
+        affected = current.join(days, partition_col, "left_semi")
+        f = fresh.select(*keys).distinct().alias("f")
+        a = affected.alias("a")
+        cond = None
+        for k in keys:
+            c = F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}"))
+            cond = c if cond is None else cond & c
+        kept = a.join(f, cond, "left_anti").select(*[F.col(f"a.{c}") for c in current.columns])
+        merged = kept.unionByName(fresh.select(*current.columns))
+    else:
+        merged = fresh
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table_path))
+    return days.count()

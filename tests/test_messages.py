@@ -50,3 +50,31 @@ def test_running_max_blocks(spark):
 
 def test_fanout_backfill(spark, sf001):
     assert_same(mj.incident_counts_10s_fanout_backfill(spark, sf001), sf001, mj.FANOUT_PANES_10S_SQL)
+
+
+def test_repair_replaces_only_affected_windows(spark, sf001):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from kestrel.sources.sinks import replace_windows
+    root = tempfile.mkdtemp(prefix="repair-")
+    table = f"{root}/counts"
+    good = mj.district_counts_10s_backfill(spark, sf001)
+    # A made-up damaged table: every value doubled, some windows missing.
+    damaged = good.withColumn("value", F.col("value") * 2).where(F.minute("window_start") != 7)
+    replace_windows(spark, table, damaged, ["pddistrict", "window_start"])
+    days = sorted(os.listdir(table))
+    before = {d: sorted(os.listdir(f"{table}/{d}")) for d in days if d.startswith("window_day=")}
+    # Repair only the windows of the first hour of data.
+    first_hour = good.where(F.hour("window_start") == 22)
+    replace_windows(spark, table, first_hour, ["pddistrict", "window_start"])
+    got = spark.read.parquet(table).drop("window_day")
+    fixed = got.where(F.hour("window_start") == 22)
+    assert fixed.exceptAll(first_hour).count() == 0 and first_hour.exceptAll(fixed).count() == 0
+    others = got.where(F.hour("window_start") != 22)
+    assert others.exceptAll(damaged.where(F.hour("window_start") != 22)).count() == 0
+    after = {d: sorted(os.listdir(f"{table}/{d}")) for d in before}
+    untouched = [d for d in before if before[d] == after[d]]
+    assert untouched, "days without repaired windows keep their files"
