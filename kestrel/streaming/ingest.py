@@ -90,9 +90,11 @@ class IngestBatch:
     def __call__(self, deliveries: DataFrame, epoch: int) -> None:
         spark = deliveries.sparkSession
         deliveries = deliveries.persist()
-        firsts = first_deliveries(deliveries)
+        cached_firsts = first_deliveries(deliveries).persist()
+        firsts = cached_firsts
         lo = firsts.agg(F.min("received_at")).first()[0]
         if lo is None:
+            cached_firsts.unpersist()
             deliveries.unpersist()
             return
         for path in (self.paths.records, self.paths.quarantine):
@@ -140,6 +142,7 @@ class IngestBatch:
             .write.mode("overwrite").parquet(f"{self.paths.cursor}/epoch={epoch}")
         marks.unpersist()
         decoded.unpersist()
+        cached_firsts.unpersist()
         deliveries.unpersist()
 
     def _metrics(self, deliveries: DataFrame, decoded: DataFrame, records: DataFrame, wm_all: DataFrame,
