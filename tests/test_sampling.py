@@ -87,3 +87,21 @@ def test_window_sample_job(spark, sf001):
 def test_sample_k_job(spark, sf001):
     rows = sj.incidents_sample_k(spark, sf001, k=5, seed=11).collect()
     assert len(rows) == 5
+
+
+def test_id_priority_sample_is_uniform(spark):
+    from kestrel.operators.sampling import id_priority
+    # Made-up group of ten message ids, sampled three at a time by seeded hash,
+    # once per seed (the seed is carried as a column so one plan serves all).
+    runs = 300
+    df = spark.createDataFrame([("g", f"m{i}") for i in range(10)], "g string, message_id string") \
+        .withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+    out = sample_per_group(df, ["g", "seed"], F.col("message_id"), 3, id_priority(7, "seed", "message_id"))
+    counts = Counter()
+    rows = out.collect()
+    assert len(rows) == runs
+    for r in rows:
+        assert len(set(r["items"])) == 3
+        counts.update(r["items"])
+    for i in range(10):
+        assert abs(counts[f"m{i}"] / runs - 0.3) < 0.09
