@@ -3,7 +3,7 @@
 A payload must be a JSON object.  Members are found by exact name; a missing
 member or JSON null gives null and other members are ignored.  Text members
 keep their text exactly.  ``pdid``, ``latitude`` and ``longitude`` accept a
-JSON number or a string holding one.  Every member is read as text first and
+JSON number or a string holding one; ``pdid`` must be whole.  Every member is read as text first and
 cast with ``try_cast``, so a quoted number is not a corrupt record.
 """
 
@@ -25,8 +25,28 @@ def _c(c) -> Column:
 
 
 def is_json_object(payload) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(_c(payload)).isNotNull(), F.lit(False))
+    """True when the text is one well-formed JSON object and nothing else.
+
+    The text is parsed as the first of two elements of an array, so anything
+    behind the object shows as a broken or longer array.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit(',"end"]')))
+    first = F.schema_of_variant(F.try_variant_get(array, "$[0]", "variant")).startswith("OBJECT")
+    end = F.try_variant_get(array, "$[1]", "string") == "end"
+    return F.coalesce(first & end & F.try_variant_get(array, "$[2]", "string").isNull(), F.lit(False))
+
+
+NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def json_number(text, kind: T.DataType) -> Column:
+    """The number that ``text`` holds in JSON's form, else null; null too if a whole ``kind`` cannot hold it."""
+    v = F.trim(_c(text))
+    v = F.when(v.rlike(NUMBER_PATTERN), v)
+    if not isinstance(kind, T.LongType):
+        return v.try_cast(kind)
+    exact = v.try_cast("decimal(38,10)")
+    return F.when(exact == F.floor(exact), exact).try_cast("bigint")
 
 
 def decode_payload(payload) -> Column:
@@ -37,6 +57,6 @@ def decode_payload(payload) -> Column:
                  "latitude", "longitude", "location"]:
         v = parsed[name]
         if name in PAYLOAD_NUMERIC_FIELDS:
-            v = F.trim(v).try_cast(PAYLOAD_NUMERIC_FIELDS[name])
+            v = json_number(v, PAYLOAD_NUMERIC_FIELDS[name])
         fields.append(v.alias(name))
     return F.struct(*fields)

@@ -15,8 +15,10 @@ MICROS = 1_000_000
 
 # RFC 3339 date-time with a zone: date, 'T' (or 't' or a blank), time,
 # optional fraction, then 'Z' or a numeric offset.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
-DIGITS_PATTERN = r"^[0-9]+$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+# The greatest millisecond count whose microseconds fit a 64-bit number.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def _c(c) -> Column:
@@ -36,9 +38,9 @@ def parse_event_time(value) -> Column:
     zone: that instant.  Anything else, or null: null.
     """
     v = _c(value)
-    # At most 17 digits keeps the millisecond count inside the timestamp range.
-    millis = F.when(v.rlike(DIGITS_PATTERN) & (F.length(v) <= 17), F.timestamp_millis(v.try_cast("bigint")))
-    rfc = F.when(v.rlike(RFC3339_PATTERN), F.try_to_timestamp(F.regexp_replace(v, "^(.{10})[t ]", "$1T")))
+    count = F.when(v.rlike(DIGITS_PATTERN), v).try_cast("bigint")
+    millis = F.timestamp_millis(F.when(count <= MAX_MILLIS, count))
+    rfc = F.when(v.rlike(RFC3339_PATTERN), F.try_to_timestamp(F.upper(F.regexp_replace(v, "^(.{10}) ", "$1T"))))
     return F.coalesce(millis, rfc)
 
 

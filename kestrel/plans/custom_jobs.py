@@ -24,25 +24,19 @@ def user_map_rows(spark: SparkSession, folder: str) -> DataFrame:
     return map_rows(df, key_and_name, "pdid long, pddistrict string, value long")
 
 
-def add_window_info(row: dict, window, timestamp):
-    """The pipelines' window-info step: bounds, the element timestamp, and its late test.
-
-    Rows without a district are left out, to show a generator emitting nothing.
-    """
-    if row["pddistrict"] is None:
-        return
-    yield {"pddistrict": row["pddistrict"], "value": row["value"], "window_start": window.start,
-           "window_end": window.end, "watermark": timestamp,
-           "late": timestamp + dt.timedelta(microseconds=1) < window.end}
+def count_per_second(row: dict, window, timestamp):
+    """An example generator: spreads a window's count evenly over its seconds; windows without a district give no row."""
+    seconds = int((window.end - window.start).total_seconds())
+    for k in range(seconds if row["pddistrict"] is not None else 0):
+        yield {"pddistrict": row["pddistrict"], "second": window.start + dt.timedelta(seconds=k), "share": row["value"] / seconds,
+               "final_at": timestamp}
 
 
 def user_windowed_map(spark: SparkSession, folder: str) -> DataFrame:
     """A user's generator over the 10-second district panes of the message log, seeing each window."""
-    panes = count_pane_rows(spark, folder, "pddistrict", 1).select("pddistrict", "value", "window_start",
-                                                                   "window_end")
-    return map_windowed_rows(panes, add_window_info,
-                             "pddistrict string, value double, window_start timestamp_ntz, "
-                             "window_end timestamp_ntz, watermark timestamp_ntz, late boolean")
+    panes = count_pane_rows(spark, folder, "pddistrict", 1).select("pddistrict", "value", "window_start", "window_end")
+    return map_windowed_rows(panes, count_per_second,
+                             "pddistrict string, second timestamp_ntz, share double, final_at timestamp_ntz")
 
 
 class MeanLatitude(CombineFn):
@@ -104,7 +98,7 @@ def user_combine_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = (updates.writeStream.outputMode("update")
          .foreachBatch(lambda df, e: write_epoch(df.withColumn("update", F.lit(e)), out, e))
          .option("checkpointLocation", f"{base}/_combine_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination(1800)
+    q.awaitTermination()
     last = Window.partitionBy("pddistrict", "ws_us").orderBy(F.col("update").desc())
     final = read_epochs(spark, out).withColumn("__r", F.row_number().over(last)).where("__r = 1")
     return final.select("pddistrict", ntz_from_micros("ws_us").alias("window_start"),

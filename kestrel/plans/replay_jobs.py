@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.replay import (DEFAULT_LOOKBACK, encode_messages, extract_slice, in_time_range,
                                       last_committed_upper)
 from kestrel.schemas import INCIDENT_COLUMNS, PAYLOAD_COLUMNS
+from kestrel.session import scratch_folder
 from kestrel.sources.tables import CHECKPOINTS, INCIDENTS, read_table
 
 
@@ -57,9 +58,16 @@ def replay_messages(spark: SparkSession, incidents: DataFrame, cursors: DataFram
 
 
 def replay_incidents_to_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages a replay run publishes after the last committed cursor."""
-    msgs, _lo, _hi = replay_messages(spark, read_table(spark, folder, INCIDENTS), read_table(spark, folder, CHECKPOINTS))
-    return msgs
+    """Run a replay after the last committed cursor of the folder, and return the messages it wrote.
+
+    The new cursor is committed to a copy of the cursor table beside the messages.
+    """
+    base = scratch_folder(spark, "replay")
+    cursors = read_table(spark, folder, CHECKPOINTS)
+    cursors.write.parquet(f"{base}/cursor")
+    run_id = (cursors.agg(F.max("run_id")).first()[0] or 0) + 1
+    run_replay(spark, read_table(spark, folder, INCIDENTS), f"{base}/cursor", f"{base}/messages", run_id)
+    return spark.read.parquet(f"{base}/messages").drop("run")
 
 
 def run_replay(spark: SparkSession, incidents: DataFrame, cursor_path: str, out_path: str, run_id: int,

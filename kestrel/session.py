@@ -86,23 +86,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, through Hadoop's file system API."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

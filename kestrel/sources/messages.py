@@ -26,7 +26,7 @@ def _as_glob(path: str) -> str:
     return p
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """A streaming DataFrame of envelopes from a folder (or one file) of Parquet."""
     prepare(spark)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)

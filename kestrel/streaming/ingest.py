@@ -32,8 +32,6 @@ from kestrel.operators.lateness import DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECO
 from kestrel.operators.messages import RECORD_FIELDS, decode_envelopes, first_deliveries
 from kestrel.session import path_exists
 
-# How long after its first delivery a redelivery may still arrive.
-REDELIVERY_HORIZON_SECONDS = 6 * 3600
 # Watermark of the end-of-input marker of a bounded replay (2200-01-01, in us).
 END_MARKER_US = 7258118400000000
 
@@ -92,17 +90,14 @@ class IngestBatch:
         deliveries = deliveries.persist()
         cached_firsts = first_deliveries(deliveries).persist()
         firsts = cached_firsts
-        lo = firsts.agg(F.min("received_at")).first()[0]
-        if lo is None:
+        if firsts.isEmpty():
             cached_firsts.unpersist()
             deliveries.unpersist()
             return
         for path in (self.paths.records, self.paths.quarantine):
-            seen = _earlier(spark, path, epoch, ["message_id", "received_at"])
+            seen = _earlier(spark, path, epoch, ["message_id"])
             if seen is not None:
-                horizon = F.timestamp_add("SECOND", F.lit(-REDELIVERY_HORIZON_SECONDS), F.lit(lo))
-                firsts = firsts.join(seen.where(F.col("received_at") >= horizon).select("message_id"),
-                                     "message_id", "left_anti")
+                firsts = firsts.join(seen, "message_id", "left_anti")
         decoded = decode_envelopes(firsts, self.attr, keep_raw=True) \
             .withColumn("batch", batch_of("received_at", self.batch_seconds)).persist()
 

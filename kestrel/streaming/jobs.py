@@ -9,21 +9,25 @@ out.  Checkpoints and tables live under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.timefn import MICROS, ntz_from_micros
+from kestrel.functions.payload import decode_payload, is_json_object
+from kestrel.functions.timefn import MICROS, ntz_from_micros, parse_event_time
+from kestrel.operators.messages import DECODED_COLUMNS, RECORD_FIELDS
 from kestrel.schemas import STREAM_SAMPLE_ITEM
 from kestrel.session import scratch_folder
 from kestrel.sources.messages import message_stream
 from kestrel.sources.sinks import latest_version, log_rows, read_epochs, require_not_null, write_epoch
 from kestrel.sources.tables import MESSAGES, table_path
-from kestrel.streaming.ingest import IngestPaths, mark_end_of_input, start_ingest
+from kestrel.streaming.ingest import IngestPaths, mark_end_of_input, read_quarantine, read_records, start_ingest
 from kestrel.streaming.panes import panes
 
 DAY = 86400
-TIMEOUT_SECONDS = 1800
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("received_at", T.TimestampType()),
@@ -42,7 +46,7 @@ def ingest(spark: SparkSession, log_path: str, base: str, attr: str, bounded: bo
     """Decode the message log once for ``attr`` into records, quarantine and metrics."""
     paths = IngestPaths(f"{base}/ingest-{attr.replace('.', '_')}")
     q = start_ingest(spark, message_stream(spark, log_path, max_files_per_trigger), paths, attr)
-    q.awaitTermination(TIMEOUT_SECONDS)
+    q.awaitTermination()
     if bounded:
         mark_end_of_input(spark, paths)
     return paths
@@ -72,9 +76,7 @@ def run_panes(spark: SparkSession, paths: IngestPaths, out: str, sink: PaneSink,
     stream = panes(record_stream(spark, paths), **pane_args)
     q = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
-    q.awaitTermination(TIMEOUT_SECONDS)
-    if q.exception() is not None:
-        raise q.exception()
+    q.awaitTermination()
     return f"{out}/panes"
 
 
@@ -251,10 +253,10 @@ def district_window_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class CountsUpsert:
-    """Keep current counts per key in a versioned table, updated each micro-batch."""
+    """Keep current counts per key columns in a versioned table, updated each micro-batch."""
 
-    def __init__(self, path: str, key: str):
-        self.path, self.key = path, key
+    def __init__(self, path: str, *keys: str):
+        self.path, self.keys = path, keys
 
     def __call__(self, updates: DataFrame, epoch: int) -> None:
         spark = updates.sparkSession
@@ -262,8 +264,9 @@ class CountsUpsert:
         merged = updates
         if prev is not None:
             u, p = updates.alias("u"), prev.alias("p")
-            merged = u.join(p, F.col(f"u.{self.key}").eqNullSafe(F.col(f"p.{self.key}")), "full_outer").select(
-                F.when(F.col("u.count").isNotNull(), F.col(f"u.{self.key}")).otherwise(F.col(f"p.{self.key}")).alias(self.key),
+            same = reduce(lambda a, b: a & b, [F.col(f"u.{k}").eqNullSafe(F.col(f"p.{k}")) for k in self.keys])
+            merged = u.join(p, same, "full_outer").select(
+                *[F.when(F.col("u.count").isNotNull(), F.col(f"u.{k}")).otherwise(F.col(f"p.{k}")).alias(k) for k in self.keys],
                 F.coalesce("u.count", "p.count").alias("count"))
         merged.write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
 
@@ -276,14 +279,62 @@ def district_running_counts_stream(spark: SparkSession, folder: str) -> DataFram
     table = f"{base}/current"
     q = (counts.writeStream.outputMode("update").foreachBatch(CountsUpsert(table, "pddistrict"))
          .option("checkpointLocation", f"{base}/_running_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination(TIMEOUT_SECONDS)
+    q.awaitTermination()
     return latest_version(spark, table)
 
 
+def start_daily_counts(spark: SparkSession, messages: DataFrame, base: str, once: bool = True) -> list[StreamingQuery]:
+    """Keep counts per district and UTC day from a message stream, for messages up to seven days late.
+
+    messages: a streaming DataFrame of envelopes, from any source.  Records,
+    checkpoints and the current counts (``base/current``) lie under ``base``:
+    after a stop, a call with the same folder goes on where the last one ended.
+    ``once`` takes what the source holds now and returns when it is counted;
+    otherwise the returned queries run until they are stopped.
+    """
+    paths = IngestPaths(f"{base}/ingest")
+    spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(f"{paths.records}/epoch=-1")
+    queries = [start_ingest(spark, messages, paths, once=once)]
+    if once:
+        queries[0].awaitTermination()
+    event = F.unix_micros("event_ts")
+    day = event - F.pmod(event, F.lit(DAY * MICROS))
+    taken = F.col("wm_us").isNull() | (F.col("wm_us") < day + 8 * DAY * MICROS)
+    counts = record_stream(spark, paths).where(taken).groupBy("pddistrict", day.alias("day_us")).count()
+    queries.append(counts.writeStream.outputMode("update").foreachBatch(CountsUpsert(f"{base}/current", "pddistrict", "day_us"))
+                   .option("checkpointLocation", f"{base}/_daily_checkpoint")
+                   .trigger(**{"availableNow": True} if once else {"processingTime": "5 seconds"}).start())
+    if once:
+        queries[1].awaitTermination()
+    return queries
+
+
+def daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The current counts that ``start_daily_counts`` keeps under ``base``."""
+    return latest_version(spark, f"{base}/current").select(
+        "pddistrict", "count", ntz_from_micros("day_us").alias("window_start"),
+        ntz_from_micros(F.col("day_us") + DAY * MICROS).alias("window_end"))
+
+
+def district_counts_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per district and UTC day on the message stream, up to seven days late."""
+    base = scratch_folder(spark, "district-daily")
+    start_daily_counts(spark, message_stream(spark, _log_path(folder)), base)
+    return daily_counts(spark, base)
+
+
+def parse_incident_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct message as a record with its status, from the tables the ingest stream writes."""
+    base = scratch_folder(spark, "parsed-messages")
+    paths = ingest(spark, _log_path(folder), base, "timestamp", bounded=False)
+    good = read_records(spark, paths).withColumn("status", F.lit("ok")).select(*DECODED_COLUMNS)
+    bad = read_quarantine(spark, paths).withColumn("fields", F.when(is_json_object("payload"), decode_payload("payload")))
+    return good.unionByName(bad.select("message_id", "received_at", parse_event_time("time_value").alias("event_ts"),
+                                       F.col("reason").alias("status"), *[F.col(f"fields.{n}").alias(n) for n in RECORD_FIELDS]))
+
+
 def bad_message_quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table the ingest stream appends to as it runs over the message log."""
-    from kestrel.streaming.ingest import read_quarantine
-
     base = scratch_folder(spark, "quarantine")
     paths = ingest(spark, _log_path(folder), base, "timestamp", bounded=False)
     return read_quarantine(spark, paths)

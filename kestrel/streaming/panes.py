@@ -197,7 +197,7 @@ class PaneFunction:
     def __call__(self, key, pdfs, state):
         k, bucket = key[0], key[1]
         rows = [] if state.hasTimedOut else _sorted_rows(pdfs, self.fields)
-        if bucket is None or bucket < 0:
+        if bucket is None or bucket != bucket:  # the end-of-input marker belongs to no window
             return
         windows = {int(w): st for w, st in json.loads(state.get[0]).items()} if state.exists else {}
         by_window: dict[int, list] = {}
@@ -224,7 +224,7 @@ class PaneFunction:
         if windows:
             state.update((json.dumps(windows),))
             deadline = min(self._deadline(ws, st) for ws, st in windows.items())
-            state.setTimeoutTimestamp(int(max(deadline, spark_wm)))
+            state.setTimeoutTimestamp(int(max(deadline, spark_wm, 1)))
         elif state.exists:
             state.remove()
         if out:
@@ -236,8 +236,8 @@ def pane_input(records: DataFrame, key: str, window_seconds: int, reducer: str,
     """Project the record stream to what the state function needs, on the JVM side."""
     size = window_seconds * MICROS
     ev = F.unix_micros("event_ts")
-    ws = F.coalesce(ev - F.pmod(ev, F.lit(size)), F.lit(-1))
-    bucket = F.when(ws >= 0, F.floor(ws / F.lit(max(BUCKET_SECONDS, window_seconds) * MICROS))).otherwise(F.lit(-1))
+    ws = ev - F.pmod(ev, F.lit(size))
+    bucket = F.floor(ws / F.lit(max(BUCKET_SECONDS, window_seconds) * MICROS))
     cols = [F.col(key).alias("k"), ws.alias("ws_us"), bucket.cast("long").alias("bucket"),
             "message_id", F.unix_micros("received_at").alias("r_us"), "batch", "wm_us",
             F.timestamp_micros(F.coalesce(F.col("wm_us"), F.lit(WATERMARK_LAG_MS * 1000))).alias("wm_ts")]

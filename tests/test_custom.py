@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from kestrel.plans import custom_jobs as cj
+from kestrel.plans.message_jobs import count_pane_rows
 
 from .compare import assert_same
 
@@ -13,8 +14,11 @@ def test_map_rows(spark, sf0001):
 
 
 def test_windowed_map(spark, sf0001):
-    out = cj.user_windowed_map(spark, sf0001).collect()
-    assert out and all(r.pddistrict is not None and r.late is False for r in out)
+    out = cj.user_windowed_map(spark, sf0001)
+    panes = count_pane_rows(spark, sf0001, "pddistrict", 1).where("pddistrict is not null")
+    assert out.count() == 10 * panes.count()
+    back = out.groupBy("pddistrict", (F.expr("final_at + interval 1 microsecond")).alias("window_end")).agg(F.round(F.sum("share"), 6).alias("value"))
+    assert back.exceptAll(panes.groupBy("pddistrict", "window_end").agg(F.sum("value").alias("value"))).count() == 0
 
 
 def test_combine_per_key(spark, odd):

@@ -132,3 +132,11 @@ def test_pair_labels(spark, sf001):
             assert r.label is None and r.segment is None
         else:
             assert r.label == "distance:%.2fkilometer" % round(dist[r.pair_id] + 1e-12, 2)
+
+
+def test_near_coincident_points_tie_on_both_paths(spark):
+    points = spark.createDataFrame([("a", 1, 37.0, -122.0), ("a", 2, 37.0 + 7.2e-15, -122.0), ("a", 3, 37.0 + 7.2e-15, -122.0)],
+                                   "k string, pdid long, latitude double, longitude double")
+    for small_group in (0, 128):
+        best = closest_pairs(points, ["k"], small_group=small_group).first()
+        assert (best.id_a, best.id_b) == (1, 2)
