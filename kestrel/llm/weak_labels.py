@@ -46,7 +46,7 @@ def _distinct(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(text[new], minlength=texts)
 
 
-def measured(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def measured(column: pa.Array, features: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
     """For pieces of a text column: index of the first text, the heuristics' votes, and hashed features.
 
     The features are sequences of three kinds of bytes, and words that repeat
@@ -79,6 +79,9 @@ def measured(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             votes[(values[name] >= bad[0]) & (values[name] <= bad[1]), k] = BAD
         votes[n < SHORT] = SILENT
 
+        if not features:
+            yield words.first, votes, None
+            continue
         kinds, text = KIND[data], np.repeat(np.arange(texts), np.diff(bounds))
         inside = np.flatnonzero(text[2:] == text[:-2]) if len(text) > 2 else np.empty(0, np.int64)
         grams = mixed(kinds[inside] << np.uint64(16) | kinds[inside + 1] << np.uint64(8) | kinds[inside + 2]) % np.uint64(BUCKETS)
@@ -129,11 +132,12 @@ def quality_scores(docs: DataFrame, sample_rows: int = 8000, threshold: float =
 
     def votes_of(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for _, votes, features in measured(part.column("text")):
+            sampled = "sampled" in part.schema.names
+            for _, votes, features in measured(part.column("text"), sampled):
                 columns = [pa.array(v) for v in votes.T]
-                if "sampled" in part.schema.names:
+                if sampled:
                     columns.append(pa.array([f.tobytes() for f in features], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names + ["features"] * (len(columns) > len(names)))
+                yield pa.RecordBatch.from_arrays(columns, names + ["features"] * sampled)
 
     kinds = ", ".join(f"{n} long" for n in names)
     patterns = docs.select("text").mapInArrow(votes_of, kinds).groupBy(*names).count().toPandas()
