@@ -174,7 +174,10 @@ def district_sample_60s_stream(spark: SparkSession, folder: str, k: int = 3, see
     paths = ingest(spark, _log_path(folder), base, "Text.timestamp")
 
     def shape(df: DataFrame) -> DataFrame:
-        items = F.from_json("items", T.ArrayType(STREAM_SAMPLE_ITEM))
+        times = {f.name for f in STREAM_SAMPLE_ITEM.fields if f.dataType == T.TimestampType()}
+        written = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType) for f in STREAM_SAMPLE_ITEM.fields])
+        items = F.transform(F.from_json("items", T.ArrayType(written)), lambda x: F.struct(
+            *[(F.timestamp_micros(x[n]) if n in times else x[n]).alias(n) for n in SAMPLE_FIELDS]))
         return df.select(F.col("k").alias("pddistrict"), *_bounds(df, 60), "pane_index", "timing", "seen",
                          items.alias("items"))
     out = f"{base}/panes-sample"

@@ -23,7 +23,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -231,6 +231,11 @@ class PaneFunction:
             yield pd.DataFrame(out)
 
 
+def _exact(records: DataFrame, name: str) -> Column:
+    """A column as JSON keeps it whole: times as microseconds, which JSON text would cut to milliseconds."""
+    return (F.unix_micros(name) if records.schema[name].dataType.typeName() == "timestamp" else F.col(name)).alias(name)
+
+
 def pane_input(records: DataFrame, key: str, window_seconds: int, reducer: str, seed: int = 0,
                item_fields: list[str] | None = None) -> DataFrame:
     """Project the record stream to what the state function needs, on the JVM side."""
@@ -245,7 +250,7 @@ def pane_input(records: DataFrame, key: str, window_seconds: int, reducer: str,
         cols += ["pdid", location_latitude("location").alias("lat"), location_longitude("location").alias("lon")]
     if reducer == "sample":
         cols += [id_priority(seed, "message_id").alias("prio"),
-                 F.to_json(F.struct(*[F.col(c) for c in item_fields])).alias("item")]
+                 F.to_json(F.struct(*[_exact(records, c) for c in item_fields])).alias("item")]
     return records.select(*cols)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.payload import decode_payload, is_json_object
 from kestrel.functions.timefn import parse_event_time
+from kestrel.streaming.panes import pane_input
 
 
 def test_event_times(spark):
@@ -31,3 +32,10 @@ def test_numbers_in_payloads(spark):
              ('{"pdid":1.5,"latitude":"Infinity"}', None, None), ('{"pdid":9007199254740993,"latitude":"1.5d"}', 9007199254740993, None)]
     rows = spark.createDataFrame([(c[0],) for c in cases], "v string").select(decode_payload("v").alias("p")).select("p.pdid", "p.latitude")
     assert [tuple(r) for r in rows.collect()] == [c[1:] for c in cases]
+
+
+def test_sampled_times_keep_microseconds(spark):
+    columns = ("message_id string, received_at timestamp, event_ts timestamp, batch long, wm_us long, pddistrict string")
+    at = dt.datetime(2024, 5, 6, 22, 0, 0, 123456)
+    row = pane_input(spark.createDataFrame([("1", at, at, 1, None, "X")], columns), "pddistrict", 60, "sample", item_fields=["event_ts"])
+    assert row.select(F.get_json_object("item", "$.event_ts")).first()[0].endswith("123456")
