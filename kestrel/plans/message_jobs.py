@@ -263,6 +263,11 @@ SELECT message_id, pddistrict, event_ts, window_start, window_end, batch, waterm
 """
 
 
+DAILY_COUNTS_SQL = lateness_sql(window_seconds=DAY, lateness_seconds=7 * DAY) + """
+SELECT pddistrict, count(*) AS count, window_start, window_end FROM l WHERE timing <> 'dropped' GROUP BY ALL
+"""
+
+
 def count_panes_sql(n: int = 10, key: str = "pddistrict") -> str:
     return lateness_sql() + f""",
 p AS (
