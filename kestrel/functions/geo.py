@@ -23,10 +23,12 @@ WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
 
 # Iterations of the longitude difference on the auxiliary sphere.  Pairs that
-# have not settled to 1e-12 rad after this many (nearly antipodal points)
-# get a null distance.
-VINCENTY_ITERATIONS = 200
+# have not settled to 1e-12 rad after this many (nearly antipodal points) are
+# solved by halving, down to the precision of a double.
+VINCENTY_ITERATIONS = 20
 VINCENTY_TOLERANCE = 1e-12
+HALVINGS = 55
+AZIMUTH_STEPS = 5
 
 _NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 # "(" latitude "," longitude ")", blanks allowed around each number, nothing else.
@@ -76,50 +78,76 @@ def coordinates_valid(lat1, lon1, lat2, lon2) -> Column:
             & cols[1].between(-180.0, 180.0) & cols[3].between(-180.0, 180.0))
 
 
-def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
-                iterations: int = VINCENTY_ITERATIONS) -> np.ndarray:
-    """Vectorised Vincenty inverse on WGS-84; NaN where invalid or unsettled."""
-    f, a, b = WGS84_F, WGS84_A, WGS84_B
+def _great_circle(lam: np.ndarray, u1: np.ndarray, u2: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Between reduced latitudes ``lam`` apart on the auxiliary sphere: sine, cosine and size of the angle, sine of the azimuth at the equator."""
+    across = np.cos(u2) * np.sin(lam)
+    sin_s = np.hypot(across, np.cos(u1) * np.sin(u2) - np.sin(u1) * np.cos(u2) * np.cos(lam))
+    cos_s = np.sin(u1) * np.sin(u2) + np.cos(u1) * np.cos(u2) * np.cos(lam)
+    return sin_s, cos_s, np.arctan2(sin_s, cos_s), np.where(sin_s == 0, 0.0, np.cos(u1) * across / np.where(sin_s == 0, 1.0, sin_s))
+
+
+def _midpoint(cos_s: np.ndarray, sin_a: np.ndarray, u1: np.ndarray, u2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared cosine of the azimuth, and the cosine of twice the angle from the equator to the middle of the path."""
+    cos2_a = 1 - sin_a * sin_a
+    return cos2_a, np.where(cos2_a <= 0, 0.0, cos_s - 2 * np.sin(u1) * np.sin(u2) / np.where(cos2_a <= 0, 1.0, cos2_a))
+
+
+def _lag(circle: tuple[np.ndarray, ...], u1: np.ndarray, u2: np.ndarray) -> np.ndarray:
+    """What to multiply the azimuth's sine by for the longitude that the sphere has over the ellipsoid."""
+    sin_s, cos_s, sigma, sin_a = circle
+    cos2_a, mid = _midpoint(cos_s, sin_a, u1, u2)
+    c = WGS84_F / 16 * cos2_a * (4 + WGS84_F * (4 - 3 * cos2_a))
+    return (1 - c) * WGS84_F * (sigma + c * sin_s * (mid + c * cos_s * (-1 + 2 * mid * mid)))
+
+
+def _bracketed(lon: np.ndarray, u1: np.ndarray, u2: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The great circle for longitude differences in [0, pi], by halving; it settles where the iteration swings, near the antipode.
+
+    The azimuth comes from the longitudes, which fix it also where both points
+    are opposite on the sphere and any great circle joins them.
+    """
+    low, high = lon, np.full(lon.shape, np.pi)
+    for _ in range(HALVINGS):
+        lam = (low + high) / 2
+        circle = _great_circle(lam, u1, u2)
+        short = lam - _lag(circle, u1, u2) * circle[3] < lon
+        low, high = np.where(short, lam, low), np.where(short, high, lam)
+    sin_s, cos_s, sigma, sin_a = _great_circle(low, u1, u2)
+    for _ in range(AZIMUTH_STEPS):
+        sin_a = np.clip((low - lon) / _lag((sin_s, cos_s, sigma, sin_a), u1, u2), 0.0, 1.0)
+    return sin_s, cos_s, sigma, sin_a
+
+
+def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Vectorised Vincenty inverse on WGS-84; NaN where a coordinate is missing or out of range."""
+    a, b = WGS84_A, WGS84_B
     lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        ok = ((np.abs(lat1) <= 90) & (np.abs(lat2) <= 90) & (np.abs(lon1) <= 180) & (np.abs(lon2) <= 180))
-        big_l = np.radians(lon2 - lon1)
-        u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
-        u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
-        su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
-        lam = big_l.copy()
-        settled = np.zeros(lam.shape, dtype=bool)
-        ss = cs = sigma = c2a = c2sm = np.zeros(lam.shape)
-        for _ in range(iterations):
-            sl, cl = np.sin(lam), np.cos(lam)
-            ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
-            cs = su1 * su2 + cu1 * cu2 * cl
-            sigma = np.arctan2(ss, cs)
-            sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
-            c2a = 1 - sa * sa
-            c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
-            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-            new = big_l + (1 - c) * f * sa * (sigma + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
-            settled = np.abs(new - lam) <= VINCENTY_TOLERANCE
-            lam = new
-            if bool(np.all(settled | ~ok | np.isnan(lam))):
-                break
-        sl, cl = np.sin(lam), np.cos(lam)
-        ss = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
-        cs = su1 * su2 + cu1 * cu2 * cl
-        sigma = np.arctan2(ss, cs)
-        sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / np.where(ss == 0, 1.0, ss))
-        c2a = 1 - sa * sa
-        c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / np.where(c2a == 0, 1.0, c2a))
-        usq = c2a * (a * a - b * b) / (b * b)
-        big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
-        big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
-        d_sigma = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm * c2sm)
-                                                     - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-        km = b * big_a * (sigma - d_sigma) / 1000.0
-        coincident = (lat1 == lat2) & (lon1 == lon2)
-        km = np.where(coincident, 0.0, np.where(settled, km, np.nan))
-    return np.where(ok, km, np.nan)
+    out = np.full(lat1.shape, np.nan)
+    ok = (np.abs(lat1) <= 90) & (np.abs(lat2) <= 90) & (np.abs(lon1) <= 180) & (np.abs(lon2) <= 180)
+    lat1, lon1, lat2, lon2 = lat1[ok], lon1[ok], lat2[ok], lon2[ok]
+    u1, u2 = (np.arctan((1 - WGS84_F) * np.tan(np.radians(x))) for x in (lat1, lat2))
+    turn = np.abs(lon2 - lon1)
+    lon = np.radians(np.minimum(turn, 360 - turn))
+    lam, settled = lon, np.zeros(lon.shape, dtype=bool)
+    for _ in range(VINCENTY_ITERATIONS):
+        circle = _great_circle(lam, u1, u2)
+        new = lon + _lag(circle, u1, u2) * circle[3]
+        settled = (np.abs(new - lam) <= VINCENTY_TOLERANCE) & (new <= np.pi)
+        lam = new
+        if settled.all():
+            break
+    circle = np.array(_great_circle(lam, u1, u2))
+    if not settled.all():
+        circle[:, ~settled] = _bracketed(lon[~settled], u1[~settled], u2[~settled])
+    sin_s, cos_s, sigma, sin_a = circle
+    cos2_a, mid = _midpoint(cos_s, sin_a, u1, u2)
+    usq = cos2_a * (a * a - b * b) / (b * b)
+    big_a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    big_b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    d_sigma = big_b * sin_s * (mid + big_b / 4 * (cos_s * (-1 + 2 * mid * mid)
+                                                  - big_b / 6 * mid * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * mid * mid)))
+    out[ok] = np.where((lat1 == lat2) & (lon1 == lon2), 0.0, b * big_a * (sigma - d_sigma) / 1000.0)
+    return out
 
 
 @F.pandas_udf(T.DoubleType())
@@ -132,8 +160,7 @@ def _geodesic_km_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd
 def geodesic_km(lat1, lon1, lat2, lon2) -> Column:
     """WGS-84 ellipsoidal distance in km between two points.
 
-    Null when a coordinate is null or out of range, or when the iteration does
-    not settle (nearly antipodal points).  Coincident points give 0.
+    Null when a coordinate is null or out of range.  Coincident points give 0.
 
     Spark has no geodesic function, and Vincenty's loop written as column
     expressions outgrows code generation, so the loop runs in an

@@ -31,6 +31,20 @@ def test_edge_points():
     assert abs(km[3] - 6378.137 * math.radians(10)) < 1e-6
 
 
+def test_nearly_antipodal_points():
+    # Lengths known from the literature, then half a meridian for exact antipodes.
+    km = vincenty_km(np.zeros(5), np.zeros(5), np.array([0.5, 0.5, 0, 90, 0]), np.array([179.5, 179.7, 180, 0, -180]))
+    assert np.allclose(km, [19936.288579, 19944.127421, 20003.931459, 10001.965729, 20003.931459], rtol=0, atol=1e-6)
+    rng = np.random.default_rng(5)
+    lat, lon = rng.uniform(-88, 88, 20_000), rng.uniform(-180, 180, 20_000)
+    other = -lat + rng.uniform(-1, 1, 20_000), (lon + rng.uniform(-1, 1, 20_000) + 360) % 360 - 180
+    there, back = vincenty_km(lat, lon, *other), vincenty_km(*other, lat, lon)
+    assert np.abs(there - back).max() < 1e-9
+    # a step of some metres changes the distance by no more than its own length
+    moved = vincenty_km(lat, lon, other[0] + 1e-4, other[1])
+    assert (np.abs(moved - there) <= vincenty_km(*other, other[0] + 1e-4, other[1]) + 1e-8).all()
+
+
 def test_parse_location(spark, odd):
     assert_same(geo_jobs.parse_incident_location(spark, odd), odd, geo_jobs.PARSE_LOCATION_SQL)
 
