@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -15,6 +16,18 @@ SILENT = set("script style noscript template head title textarea select option b
 BLOCKS = set("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that a start tag ends if they are still open, and those it does not look beyond.
+_P_ENDS = BLOCKS - set("body caption html legend tbody td tfoot th thead tr".split())
+_CELLS, _ROWS, _TABLE = ["td", "th"], ["td", "th", "tr"], ["table", "template"]
+_P_SCOPE = "button caption object table td template th".split()
+_ITEM_SCOPE = sorted((BLOCKS | set("button iframe object select template textarea".split())) - set("address dd div dt li p".split()))
+ENDS = {
+    "option": (["option"], ["select", "optgroup"]), "optgroup": (["option", "optgroup"], ["select"]),
+    "li": (["li"], [*_ITEM_SCOPE, "dd", "dt"]), "dt": (["dt", "dd"], [*_ITEM_SCOPE, "li"]), "dd": (["dt", "dd"], [*_ITEM_SCOPE, "li"]),
+    "td": (_CELLS, _TABLE), "th": (_CELLS, _TABLE), "tr": (_ROWS, _TABLE),
+} | dict.fromkeys(["thead", "tbody", "tfoot"], ([*_ROWS, "thead", "tbody", "tfoot"], _TABLE))
+#: Elements that go on after the end of a paragraph or item they were left open in.
+FORMATS = set("a b big code em font i nobr s small strike strong tt u".split())
 ASIDE = set("nav footer aside form fieldset dialog menu".split())
 #: Words in a class, id or role that mark what stands beside the article.
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notices?|alert|popup|modal|newsletter
@@ -32,6 +45,7 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.found: list[list] = []
         self.open: list[tuple[str, bool]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
         self.silent = self.beside = self.article = self.links = 0
         self.text: list[str] = []
         self.linked = 0
@@ -51,6 +65,34 @@ class Blocks(HTMLParser):
         self.article += by * (tag in ("article", "main"))
         self.links += by * (tag == "a")
 
+    def enter(self, tag: str, beside: bool) -> None:
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, beside))
+        self.count(tag, beside, 1)
+
+    def leave(self, place: int) -> list[tuple[str, bool]]:
+        """End the open elements from ``place`` on, and return them."""
+        ended = self.open[place:]
+        del self.open[place:]
+        for tag, beside in ended:
+            self.places[tag].pop()
+            self.count(tag, beside, -1)
+        return ended
+
+    def last(self, tags: list[str]) -> int:
+        return max(self.places[t][-1] if self.places[t] else -1 for t in tags)
+
+    def end_implied(self, tags: list[str], scope: list[str]) -> None:
+        """End the outermost of ``tags`` that are open within ``scope``."""
+        if self.last(tags) < 0:
+            return
+        bound = self.last(scope)
+        inside = [p for t in tags for p in self.places[t][-1:] if p > bound]
+        if inside:
+            for tag, beside in self.leave(min(inside)):
+                if tag in FORMATS and scope is not _TABLE:
+                    self.enter(tag, beside)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
@@ -59,13 +101,16 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "body":  # ends a head that was left open
-            while any(t == "head" for t, _ in self.open):
-                self.count(*self.open.pop(), -1)
+            if self.places["head"]:
+                self.leave(self.places["head"][0])
+        if tag in _P_ENDS:
+            self.end_implied(["p"], _P_SCOPE)
+        if tag in ENDS:
+            self.end_implied(*ENDS[tag])
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         # a header inside an article holds its title
         beside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(named))
-        self.open.append((tag, beside))
-        self.count(tag, beside, 1)
+        self.enter(tag, beside)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -75,12 +120,8 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        if any(t == tag for t, _ in self.open[-64:]):
-            while True:
-                top = self.open.pop()
-                self.count(*top, -1)
-                if top[0] == tag:
-                    return
+        if self.places[tag]:
+            self.leave(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
