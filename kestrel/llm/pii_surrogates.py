@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -32,6 +33,19 @@ GIVEN = {name: k for k, names in enumerate(GIVEN_NAMES) for name in names}
 
 #: A letter is replaced by one of its own group, so surrogates stay in their script and can be spoken.
 LETTERS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "áéíóúàèìòùâêîôûäëïöü"]
+
+
+def _scripts() -> list[str]:
+    """The letters of each further script, from Armenian to Hangul; upper case follows from lower case."""
+    scripts: dict[str, list[str]] = {}
+    for c in map(chr, range(0x530, 0xD7A4)):
+        script = unicodedata.name(c, "").split(" ")[0]
+        if c.isalpha() and c == c.lower() and len(c.upper()) == 1 and script not in ("LATIN", "GREEK", "CYRILLIC", "MODIFIER"):
+            scripts.setdefault(script, []).append(c)
+    return ["".join(letters) for letters in scripts.values() if len(letters) > 1]
+
+
+LETTERS += _scripts()
 PLACE = {c: (k, i) for k, group in enumerate(LETTERS) for i, c in enumerate(group)}
 
 
@@ -126,6 +140,9 @@ def _name(text: str, key: bytes) -> str:
 SURROGATES: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "secret": reshaped, "ip": _ip, "phone": _phone, "id": reshaped, "card": _card, "name": _name}
 
+#: Steps through a mapping before a longer surrogate is taken.
+TRIES = 20
+
 
 def entities(text: str) -> dict[str, str]:
     """The personal data of a text, each with its kind."""
@@ -133,7 +150,7 @@ def entities(text: str) -> dict[str, str]:
     if "@" in text:
         found |= dict.fromkeys(EMAIL.findall(text), "email")
     if "=" in text or ":" in text:
-        found |= dict.fromkeys(SECRET.findall(text), "secret")
+        found |= dict.fromkeys((s for s in SECRET.findall(text) if any(map(str.isalnum, s))), "secret")  # not a line to fill in
     for m in NUMBERS.finditer(text):
         found.setdefault(m[0], m.lastgroup)
     for m in TITLED.finditer(text):
@@ -144,6 +161,21 @@ def entities(text: str) -> dict[str, str]:
     return found
 
 
+def free_surrogate(entity: str, kind: str, key: bytes, taken: set[str]) -> str:
+    """A surrogate that is not ``taken``: the first one on the way through the mapping.
+
+    Where the way finds none, as in a text with most names of a list, it begins
+    again from a longer entity, which has more surrogates.
+    """
+    while True:
+        new = entity
+        for _ in range(TRIES):
+            new = SURROGATES[kind](new.removesuffix(".example"), key)
+            if new not in taken:
+                return new
+        entity += entity[-1] if entity[-1].lower() in PLACE else "a"
+
+
 def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     """``text`` with surrogates, and the kinds of what was replaced."""
     found = entities(text)
@@ -152,9 +184,7 @@ def replaced(text: str, key: bytes) -> tuple[str, list[str]]:
     surrogates: dict[str, str] = {}
     taken = set(found)
     for entity in sorted(found):
-        new = SURROGATES[found[entity]](entity, key)
-        while new in taken:  # it would be taken for another entity of this text
-            new = SURROGATES[found[entity]](new.removesuffix(".example"), key)
+        new = free_surrogate(entity, found[entity], key, taken)
         taken.add(new)
         surrogates[entity] = new
     pattern = "|".join(rf"(?<!\w){re.escape(e)}(?!\w)" if found[e] == "name" else re.escape(e) for e in sorted(found, key=len, reverse=True))
