@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,30 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.hamming import equal_blocks, hamming_links
+from kestrel.llm.edit_links import PARITIES, edit_links, parities, rare_words, word_counts
 from kestrel.llm.store import stored
-from kestrel.llm.words import FOLD, bit_majority, sequence_hashes, words_of
+from kestrel.llm.words import sequence_hashes, words_of
 
 NEWLINE = ord("\n")
 
-#: Digits count as one and the same, so lines that differ in numbers alone are equal.
-LINE_FOLD = FOLD.copy()
-LINE_FOLD[ord("0"):ord("9") + 1] = ord("0")
+LINES = f"doc_id long, line int, key long, size int, {' long, '.join(PARITIES)} long, rare array<int>, codes binary"
 
-LINES = "doc_id long, line int, key long, bits long, codes binary"
 
-
-def line_table(docs: DataFrame, min_words: int) -> DataFrame:
+def line_table(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """A row for each line of at least ``min_words`` words.
 
     line: index among the text's lines; key: hash of the normalised words in
-    their order; bits: SimHash of the words; codes: a byte for each word.
+    their order; size: number of words; ``PARITIES``, rare: what ``edit_links``
+    needs; codes: two bytes for each word.
     """
+    counts = word_counts(docs)
 
     def lines(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             ids = part.column("doc_id").cast(pa.int64())
-            for words in words_of(part.column("text"), LINE_FOLD):
+            for words in words_of(part.column("text")):
                 breaks = np.flatnonzero(words.data == NEWLINE)
                 # a word's line: line breaks before it, less those before its text
                 line = np.searchsorted(breaks, words.start) - np.searchsorted(breaks, words.bounds)[words.text]
@@ -42,21 +40,23 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
                 if not len(first):
                     continue
                 size = np.diff(np.append(first, len(line)))
-                ends = np.cumsum(size, dtype=np.int64)
+                ends = 2 * np.cumsum(size, dtype=np.int64)
                 codes = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
-                    None, pa.py_buffer(np.append(0, ends)), pa.py_buffer((words.hashes >> np.uint64(56)).astype(np.uint8))])
+                    None, pa.py_buffer(np.append(0, ends)), pa.py_buffer((words.hashes >> np.uint64(48)).astype(np.uint16))])
+                rare, needed = rare_words(words.hashes, first, counts, similarity)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(words.first + words.text[first])), pa.array(line[first].astype(np.int32)),
-                    pa.array(sequence_hashes(words.hashes, first).view(np.int64)),
-                    pa.array(bit_majority(words.hashes, first).view(np.int64)), codes.cast(pa.binary()),
-                ], ["doc_id", "line", "key", "bits", "codes"]).filter(pa.array(size >= min_words))
+                    pa.array(sequence_hashes(words.hashes, first).view(np.int64)), pa.array(size.astype(np.int32)),
+                    *map(pa.array, parities(words.hashes, first)),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)).astype(np.int32)), pa.array(rare)), codes.cast(pa.binary()),
+                ], ["doc_id", "line", "key", "size", *PARITIES, "rare", "codes"]).filter(pa.array(size >= min_words))
 
     return docs.select("doc_id", "text").mapInArrow(lines, LINES)
 
 
-def edit_distance(a: bytes, b: bytes) -> int:
+def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     """Levenshtein distance, a column of the table at a time in the bits of one number (Myers, 1999)."""
-    if not a:
+    if not len(a):
         return len(b)
     places: dict[int, int] = {}
     for i, c in enumerate(a):
@@ -78,6 +78,7 @@ def close_lines(similarity: float):
     """Whether two lines' word codes have at least this edit similarity: 1 - distance / longer length."""
 
     def close(a: bytes, b: bytes) -> bool:
+        a, b = memoryview(a).cast("H"), memoryview(b).cast("H")
         longer = max(len(a), len(b))
         if longer - min(len(a), len(b)) > (1 - similarity) * longer + 1e-9:
             return False
@@ -86,23 +87,18 @@ def close_lines(similarity: float):
     return close
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, distance: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Rows (doc_id, lines): the lines of each document that repeat an earlier one.
 
-    Two lines link if their normalised words are the same, or if the SimHashes
-    of their words differ in at most ``distance`` bits and their edit
-    similarity in words is at least ``similarity``.  Of all lines that links
+    Two lines link if the edit similarity of their normalised words, numbers
+    included, is at least ``similarity``.  Of all lines that links
     connect, the first one by doc_id and line stays.
     """
-    lines = stored(line_table(docs, min_words).where("doc_id is not null"), "lines")
-    distinct = stored(lines.groupBy(F.col("key").alias("id")).agg(
-        F.first("bits").alias("bits"), F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
-    # Which lines have any neighbour at all is cheap to tell; only their words are compared.
-    near = hamming_links(distinct.select("id", "bits"), distance, equal_blocks)
-    near = near.select("id").union(near.select("other")).distinct()
-    words = distinct.join(near, "id").select("id", "bits", "first.*").join(lines.select("doc_id", "line", "codes"), ["doc_id", "line"])
-    links = hamming_links(words.select("id", "bits", F.col("codes").alias("payload")).dropDuplicates(["id"]), distance,
-                          equal_blocks, close_lines(similarity))
+    lines = stored(line_table(docs, min_words, similarity).where("doc_id is not null"), "lines")
+    distinct = stored(lines.groupBy(F.col("key").alias("id")).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    # rows that share a doc_id may have other words in the same line
+    words = lines.join(distinct.select(F.col("id").alias("key"), "first.*"), ["key", "doc_id", "line"]).withColumnRenamed("key", "id")
+    links = edit_links(words.select("id", "size", *PARITIES, "rare"), words.select("id", "codes"), similarity, close_lines(similarity))
     groups = distinct.join(connected_components(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
     kept = groups.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("in_group")).where("in_group > 1")
     repeats = groups.join(kept, "group").select(F.col("id").alias("key"), "kept")
@@ -110,7 +106,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8,
         F.struct("doc_id", "line") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, distance: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that repeat an earlier line of the corpus, and with lines_removed (long).
 
     See ``repeated_lines``.  Lines of fewer than ``min_words`` words stay: that
@@ -129,7 +125,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8, di
 
         return pd.Series([rest(t, gone) for t, gone in zip(text, lines)], dtype=object)
 
-    gone = repeated_lines(docs, min_words, similarity, distance).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    gone = repeated_lines(docs, min_words, similarity).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     joined = docs.join(gone, docs["doc_id"] == F.col("_id"), "left")
     return joined.select(*[without("text", "_lines").alias("text") if c == "text" else docs[c] for c in docs.columns],
                          F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("lines_removed"))
