@@ -15,8 +15,10 @@ from kestrel.llm.line_dedup import dedup_lines
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.pii_surrogates import replace_personal_data
 from kestrel.llm.quality_rules import quality_verdicts
+from kestrel.llm.sharding import assign_shards
 from kestrel.llm.simhash_dedup import near_duplicates
 from kestrel.llm.weak_labels import quality_scores
+from kestrel.llm.whitening import whitened
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +81,17 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced."""
     key = spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
     return replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the four leading components of all of them."""
+    return whitened(read_table(spark, folder, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, its place there, and the size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                      F.lit(None).cast("int").alias("grown_shard"))
