@@ -15,25 +15,18 @@ from pyspark.sql import types as T
 
 from kestrel.schemas import PAYLOAD_NUMERIC_FIELDS, PAYLOAD_TEXT_FIELDS
 
-PAYLOAD_READ_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in PAYLOAD_TEXT_FIELDS + list(PAYLOAD_NUMERIC_FIELDS)]
-)
+#: Marks the element put behind a payload; no incident field has this name.
+END = "end of payload"
 
+READ_SCHEMA = T.ArrayType(T.StructType(
+    [T.StructField(n, T.StringType()) for n in PAYLOAD_TEXT_FIELDS + list(PAYLOAD_NUMERIC_FIELDS) + [END]]
+))
 
-def _c(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+FIELDS = ["pdid", "pddistrict", "category", "dayofweek", "descript", "resolution", "address", "latitude", "longitude", "location"]
 
-def is_json_object(payload) -> Column:
-    """True when the text is one well-formed JSON object and nothing else.
 
-    The text is parsed as the first of two elements of an array, so anything
-    behind the object shows as a broken or longer array.
-    """
-    array = F.try_parse_json(F.concat(F.lit("["), _c(payload), F.lit(',"end"]')))
-    first = F.schema_of_variant(F.try_variant_get(array, "$[0]", "variant")).startswith("OBJECT")
-    end = F.try_variant_get(array, "$[1]", "string") == "end"
-    return F.coalesce(first & end & F.try_variant_get(array, "$[2]", "string").isNull(), F.lit(False))
+def _c(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -50,13 +43,20 @@ def json_number(text, kind: T.DataType) -> Column:
 
 
 def decode_payload(payload) -> Column:
-    """The payload as a struct of the incident fields, with numbers cast."""
-    parsed = F.from_json(_c(payload), PAYLOAD_READ_SCHEMA)
-    fields = []
-    for name in ["pdid", "pddistrict", "category", "dayofweek", "descript", "resolution", "address",
-                 "latitude", "longitude", "location"]:
-        v = parsed[name]
-        if name in PAYLOAD_NUMERIC_FIELDS:
-            v = json_number(v, PAYLOAD_NUMERIC_FIELDS[name])
-        fields.append(v.alias(name))
-    return F.struct(*fields)
+    """The payload as a struct of the incident fields, with numbers cast; null if it is not one JSON object and nothing else.
+
+    The payload is read as the first of two elements of an array.  The second
+    one holds a hash of the payload, which the payload cannot hold itself, so
+    text behind the object shows as another end or a longer array.
+    """
+    mark = F.xxhash64(_c(payload)).cast("string")
+    array = F.from_json(F.concat(F.lit("["), _c(payload), F.lit(f',{{"{END}":"'), mark, F.lit('"}]')), READ_SCHEMA, {"allowSingleQuotes": "false"})
+
+    def record(read: Column) -> Column:
+        whole = (F.size(read) == 2) & (F.get(read, 1)[END] == mark)
+        first = F.get(read, 0)
+        fields = [(json_number(first[n], PAYLOAD_NUMERIC_FIELDS[n]) if n in PAYLOAD_NUMERIC_FIELDS else first[n]).alias(n) for n in FIELDS]
+        return F.when(whole & first.isNotNull(), F.struct(*fields))
+
+    # as the argument of a lambda function, the payload is parsed once and not once for each field
+    return F.get(F.transform(F.array(array), record), 0)

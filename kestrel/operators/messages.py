@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.payload import decode_payload, is_json_object
+from kestrel.functions.payload import FIELDS, decode_payload
 from kestrel.functions.timefn import attribute, parse_event_time
 
-RECORD_FIELDS = ["pdid", "pddistrict", "category", "dayofweek", "descript", "resolution", "address",
-                 "latitude", "longitude", "location"]
+RECORD_FIELDS = FIELDS
 
 DECODED_COLUMNS = ["message_id", "received_at", "event_ts", "status"] + RECORD_FIELDS
 
@@ -45,25 +44,15 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 def decode_envelopes(envelopes: DataFrame, attr: str = "timestamp", keep_raw: bool = False) -> DataFrame:
     """Decode each envelope row (already one per message) into a record with a status."""
-    ok_payload = is_json_object("payload")
-    tv = attribute("attributes", attr)
-    rec = decode_payload("payload")
-    out = envelopes.select(
-        "message_id", "received_at",
-        parse_event_time(tv).alias("event_ts"),
-        ok_payload.alias("__obj"),
-        tv.alias("time_value"),
-        "payload",
-        rec.alias("__rec"),
-    )
-    status = (F.when(~F.col("__obj"), F.lit("bad_payload"))
+    # Optimizer rules move no expression through a generator, so each payload is decoded once.
+    out = envelopes.select("message_id", "received_at", "payload", attribute("attributes", attr).alias("time_value"),
+                           F.explode(F.array(decode_payload("payload"))).alias("__rec"))
+    out = out.withColumn("event_ts", parse_event_time("time_value"))
+    status = (F.when(F.col("__rec").isNull(), F.lit("bad_payload"))
                .when(F.col("event_ts").isNull(), F.lit("bad_time"))
                .otherwise(F.lit("ok")))
-    cols = [F.col("message_id"), F.col("received_at"), F.col("event_ts"), status.alias("status")]
-    cols += [F.when(F.col("__obj"), F.col(f"__rec.{n}")).alias(n) for n in RECORD_FIELDS]
-    if keep_raw:
-        cols += [F.col("payload"), F.col("time_value")]
-    return out.select(*cols)
+    cols = ["message_id", "received_at", "event_ts", status.alias("status")] + [F.col(f"__rec.{n}") for n in RECORD_FIELDS]
+    return out.select(*cols, *(["payload", "time_value"] if keep_raw else []))
 
 
 def decode_messages(messages: DataFrame, attr: str = "timestamp", keep_raw: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.payload import decode_payload, is_json_object
+from kestrel.functions.payload import decode_payload
 from kestrel.functions.timefn import MICROS, ntz_from_micros, parse_event_time
 from kestrel.operators.messages import DECODED_COLUMNS, RECORD_FIELDS
 from kestrel.schemas import STREAM_SAMPLE_ITEM
@@ -331,7 +331,7 @@ def parse_incident_messages_stream(spark: SparkSession, folder: str) -> DataFram
     base = scratch_folder(spark, "parsed-messages")
     paths = ingest(spark, _log_path(folder), base, "timestamp", bounded=False)
     good = read_records(spark, paths).withColumn("status", F.lit("ok")).select(*DECODED_COLUMNS)
-    bad = read_quarantine(spark, paths).withColumn("fields", F.when(is_json_object("payload"), decode_payload("payload")))
+    bad = read_quarantine(spark, paths).withColumn("fields", F.explode(F.array(decode_payload("payload"))))
     return good.unionByName(bad.select("message_id", "received_at", parse_event_time("time_value").alias("event_ts"),
                                        F.col("reason").alias("status"), *[F.col(f"fields.{n}").alias(n) for n in RECORD_FIELDS]))
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kestrel.functions.payload import decode_payload, is_json_object
+from kestrel.functions.payload import decode_payload
 from kestrel.functions.timefn import parse_event_time
 from kestrel.streaming.panes import pane_input
 
@@ -22,8 +22,9 @@ def test_event_times(spark):
 
 def test_json_objects(spark):
     cases = {'{"a":1}': True, "{}": True, ' {"a": [1, 2]} ': True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
-             '{"a":1},"end"': False, "{'pddistrict':'X'}": False, "[1]": False, "1": False, "null": False, "": False, None: False}
-    rows = spark.createDataFrame([(v,) for v in cases], "v string").select(is_json_object("v").alias("ok"))
+             '{"a":1},"end"': False, "{'pddistrict':'X'}": False, "[1]": False, "1": False, "null": False, "": False, None: False,
+             '{"pdid":1,"pdid":2}': True, '{"a":1},"end",null': False, '{"a":1}] 5': False, '{"a":1},{"end of payload":"1"}] x': False, '{"a":{"b":[1,': False}
+    rows = spark.createDataFrame([(v,) for v in cases], "v string").select(decode_payload("v").isNotNull().alias("ok"))
     assert [r.ok for r in rows.collect()] == list(cases.values())
 
 
