@@ -17,6 +17,7 @@ from kestrel.llm.pii_surrogates import replace_personal_data
 from kestrel.llm.quality_rules import quality_verdicts
 from kestrel.llm.sharding import assign_shards
 from kestrel.llm.simhash_dedup import near_duplicates
+from kestrel.llm.token_alignment import token_links
 from kestrel.llm.weak_labels import quality_scores
 from kestrel.llm.whitening import whitened
 from kestrel.sources.tables import read_table
@@ -95,3 +96,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return assign_shards(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                                       F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model link in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_links(read_table(spark, folder, "documents"), *files)
