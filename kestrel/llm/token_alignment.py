@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from kestrel.llm.store import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Texts are aligned in blocks of about this many bytes, and link counts are looked up once for each block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Texts with more copies than this share of all documents are joined by broadcast; there are at most 1,000 of them.
 FREQUENT = 0.001
@@ -44,16 +45,17 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class Tokens:
-    """Token ids of a text by one tokenizer, and the bytes and decimal name of each id."""
+    """Encodes texts, each with a space before it, and knows the bytes of each id."""
 
-    def __init__(self, encode, size: int, bytes_of: dict[int, bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], size: int, bytes_of: dict[int, bytes]):
         self.encode = encode
         self.bytes = [bytes_of.get(i, b"") for i in range(size)]
         self.lengths = np.array(list(map(len, self.bytes)))
-        self.names = [str(i) for i in range(size)]
+
+    def text(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
 
 
-@lru_cache(2)
 def byte_level(path: str) -> Tokens:
     """A byte-level tokenizer file whose ids rise in the order of its merges; its special tokens are ordinary text."""
     with open(path, encoding="utf-8") as file:
@@ -61,50 +63,68 @@ def byte_level(path: str) -> Tokens:
     special, letters = {t["content"] for t in model["added_tokens"]}, byte_of_letter()
     ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["model"]["vocab"].items() if token not in special}
     tokenizer = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return Tokens(lambda text: tokenizer.encode_ordinary(" " + text), max(ranks.values()) + 1, {i: b for b, i in ranks.items()})
+    return Tokens(lambda texts: [tokenizer.encode_ordinary(" " + t) for t in texts], max(ranks.values()) + 1, {i: b for b, i in ranks.items()})
 
 
-@lru_cache(2)
 def pieces(path: str) -> Tokens:
     """A sentencepiece model that puts a space before each text."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     size = model.get_piece_size()
     names = model.id_to_piece(list(range(size)))
     found = {i: bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)}
-    return Tokens(model.encode, size, found)
-
-
-def ends(ids: np.ndarray, tokens: Tokens) -> np.ndarray:
-    return np.cumsum(tokens.lengths[ids])
-
-
-def grouped(a: list[int], b: list[int], a_group: np.ndarray, b_group: np.ndarray, names_a: list[str], names_b: list[str]) -> str:
-    """Digest of the ids of both sides, group by group."""
-    # the last token of a group on one side is followed by the other side, or by the next group
-    a_marks = np.append(a_group[1:] != a_group[:-1], True).tolist()
-    b_marks = np.append(b_group[1:] != b_group[:-1], True).tolist()
-    sides = ["".join([names_a[i] + ("\n" if last else ",") for i, last in zip(a, a_marks)]).split("\n"),
-             "".join([names_b[i] + ("\n" if last else ",") for i, last in zip(b, b_marks)]).split("\n")]
-    return sha256(";".join([f"{x}|{y}" for x, y in zip(*sides) if x]).encode()).hexdigest()
-
-
-def align(text: str | None, first: Tokens, second: Tokens) -> tuple[tuple, np.ndarray, np.ndarray]:
-    """Measures of one text, and the ids of each link's two tokens.
-
-    Two tokens link if their byte ranges overlap; each stretch between two
-    ends of either side is one such overlap.
-    """
-    whole = f" {text}".encode() if text else b""
-    a, b = (first.encode(text), second.encode(text)) if text else ([], [])
-    if not a or b"".join([first.bytes[i] for i in a]) != whole or b"".join([second.bytes[i] for i in b]) != whole:
-        none = np.empty(0, np.int64)
-        return (0, 0, 0, 0, ""), none, none
-    a_ids, b_ids = np.array(a), np.array(b)
-    a_ends, b_ends = ends(a_ids, first), ends(b_ids, second)
-    common, overlaps = np.intersect1d(a_ends, b_ends), np.union1d(a_ends, b_ends)
-    a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
-    digest = grouped(a, b, a_group, b_group, first.names, second.names)
-    return (len(a), len(b), len(common), len(overlaps), digest), a_ids[np.searchsorted(a_ends, overlaps)], b_ids[np.searchsorted(b_ends, overlaps)]
+    return Tokens(lambda texts: model.encode(texts, num_threads=1), size, found)
+
+
+class Aligner:
+    """Aligns the tokens of two tokenizers, many texts at a time."""
+
+    def __init__(self, first: Tokens, second: Tokens):
+        self.first, self.second = first, second
+        #: Each id as text, followed by a comma or by what ends its side of a group.
+        self.names = [f"{i}{mark}" for side, end in ((first, "|"), (second, ";")) for mark in (",", end) for i in range(len(side.bytes))]
+
+    def kept(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Which texts have tokens whose bytes are those of the text."""
+        whole = [f" {t}".encode() if t else b"" for t in texts]
+        return [bool(w) and self.first.text(x) == w == self.second.text(y) for w, x, y in zip(whole, a, b)]
+
+    def __call__(self, texts: list[str]) -> tuple[list[tuple], np.ndarray]:
+        """Numbers of tokens of both sides, of groups and links, and the groups' digest, for each text; then all links.
+
+        Two tokens link if their byte ranges overlap; each stretch between two
+        ends of either side is one such overlap.
+        """
+        a, b = self.first.encode(texts), self.second.encode(texts)
+        good = self.kept(texts, a, b)
+        a, b = ([x if ok else [] for x, ok in zip(side, good)] for side in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        a_ends, b_ends = np.cumsum(self.first.lengths[a_ids]), np.cumsum(self.second.lengths[b_ids])
+        a_cut, b_cut = (np.cumsum([0, *map(len, side)]) for side in (a, b))
+        text_ends = np.append(0, a_ends)[a_cut]
+        total = int(text_ends[-1])
+        marks = np.zeros(total + 1, np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] |= 2
+        marks[0] = 0
+        overlaps, groups = np.flatnonzero(marks), np.cumsum(marks == 3)
+        a_group, b_group = groups[a_ends - 1], groups[b_ends - 1]
+        # each group's tokens of the first side stand before those of the second
+        a_last, b_last = marks[a_ends] == 3, marks[b_ends] == 3
+        order = np.empty(len(a_ids) + len(b_ids), np.int64)
+        order[np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)] = a_ids + a_last * len(self.first.bytes)
+        order[np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")] = b_ids + b_last * len(self.second.bytes) + 2 * len(self.first.bytes)
+        names = list(map(self.names.__getitem__, order.tolist()))
+        cuts = (a_cut + b_cut).tolist()
+        digests = [sha256("".join(names[i:j])[:-1].encode()).hexdigest() if i < j else "" for i, j in zip(cuts, cuts[1:])]
+        link_cut = np.searchsorted(overlaps, text_ends, "right")
+        links = a_ids[np.searchsorted(a_ends, overlaps)] * len(self.second.bytes) + b_ids[np.searchsorted(b_ends, overlaps)]
+        measures = zip(np.diff(a_cut).tolist(), np.diff(b_cut).tolist(), np.diff(groups[text_ends]).tolist(), np.diff(link_cut).tolist(), digests)
+        return list(measures), links
+
+
+@lru_cache(1)
+def aligner(first_path: str, second_path: str) -> Aligner:
+    return Aligner(byte_level(first_path), pieces(second_path))
 
 
 def token_links(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
@@ -121,40 +141,38 @@ def token_links(docs: DataFrame, first_path: str, second_path: str) -> DataFrame
     first_path: a byte-level ``tokenizers`` file; second_path: a
     sentencepiece model; both the same on all executors.
 
-    Each distinct text is tokenized once.
+    Each distinct text is aligned once.
     """
     docs = docs.select(docs["doc_id"].cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     distinct = docs.groupBy("text").agg(F.count("*").alias("copies"))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = byte_level(first_path), pieces(second_path)
-        width = len(second.names)
-        texts, links, weights, size = [], [], [], 0
-
-        def block() -> pa.RecordBatch:
-            pairs, places = np.unique(np.concatenate(links), return_inverse=True)
-            weight = np.repeat(weights, list(map(len, links)))
-            counts = np.bincount(places, weight, len(pairs)).astype(np.int64)
-            cuts = np.cumsum([0, *map(len, links)])
-            rows = [dict(zip(TEXT.names, (*t, places[a:b].astype(np.int32)))) for t, a, b in zip(texts, cuts, cuts[1:])]
-            name = int.from_bytes(sha256(b"".join(t[0] for t in texts)).digest()[:8], "little", signed=True)
-            return pa.RecordBatch.from_pylist([dict(zip(BLOCK.names, (name, pairs, counts, rows)))], schema=arrow_block)
-
+        align = aligner(first_path, second_path)
+
+        def block(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+            texts, copies, digests = zip(*rows)
+            measures, links = align(list(texts))
+            pairs, places = np.unique(links, return_inverse=True)
+            sizes = [m[3] for m in measures]
+            counts = np.bincount(places, np.repeat(copies, sizes), len(pairs)).astype(np.int64)
+            cuts = np.cumsum([0, *sizes])
+            found = [dict(zip(TEXT.names, (d, *m, places[i:j].astype(np.int32)))) for d, m, i, j in zip(digests, measures, cuts, cuts[1:])]
+            name = int.from_bytes(sha256(b"".join(digests)).digest()[:8], "little", signed=True)
+            return pa.RecordBatch.from_pylist([dict(zip(BLOCK.names, (name, pairs, counts, found)))], schema=arrow_block)
+
+        rows, size = [], 0
         for batch in batches:
-            for text, copies, digest in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                measures, a, b = align(text, first, second)
-                texts.append((digest, *measures))
-                links.append(a.astype(np.int64) * width + b)
-                weights.append(copies)
-                size += len(text)
+            for row in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                rows.append(row)
+                size += len(row[0])
                 if size >= BLOCK_BYTES:
-                    yield block()
-                    texts, links, weights, size = [], [], [], 0
-        if texts:
-            yield block()
+                    yield block(rows)
+                    rows, size = [], 0
+        if rows:
+            yield block(rows)
 
     arrow_block = to_arrow_schema(BLOCK)
-    width = len(pieces(second_path).names)
+    width = len(pieces(second_path).bytes)
     digest = F.unhex(F.sha2("text", 256))
     blocks = stored(distinct.select("text", "copies", digest.alias("digest")).mapInArrow(aligned, BLOCK), "aligned-texts")
 

@@ -21,7 +21,7 @@ def test_ids_equal_the_tokenizer(spark):
     own = Tokenizer.from_file(paths()[0])
     own.encode_special_tokens = True
     for text in TEXTS:
-        assert byte_level(paths()[0]).encode(text) == own.encode(" " + text, add_special_tokens=False).ids
+        assert byte_level(paths()[0]).encode([text])[0] == own.encode(" " + text, add_special_tokens=False).ids
 
 
 def brute_force(texts):
