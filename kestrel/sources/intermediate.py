@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import prepare, scratch_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in here leave no shuffle files behind.
+
+    For writes: a table that has been written needs them no more, and else
+    they would fill the disks until the session ends.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has written in this run."""
@@ -27,7 +47,8 @@ class Intermediates:
     def _write(self, df: DataFrame) -> str:
         path = f"{self.base}/{self.written}"
         self.written += 1
-        df.write.parquet(path)
+        with shuffles_removed(self.spark):
+            df.write.parquet(path)
         return path
 
     def store(self, df: DataFrame) -> DataFrame:
