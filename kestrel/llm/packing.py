@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
@@ -18,9 +17,6 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 REMEMBERED_WORDS = 1_000_000  # at most some 250 MB
 
-#: Where a tokenizer parts letters from punctuation anyway; "word" and "word." then share what is known of "word".
-PUNCTUATION = re.compile(r"(?<=[A-Za-z])(?=[.,])")
-
 PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(),
                     "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64()})
 
@@ -28,8 +24,8 @@ PIECES = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int6
 class WordIds:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that join nothing across white space, nor letters with
-    points or commas: each distinct piece is tokenized once and then looked up.
+    For tokenizers that join nothing across white space: each distinct word is
+    tokenized once and then looked up.
     """
 
     def __init__(self, path: str):
@@ -37,7 +33,7 @@ class WordIds:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        pieces = PUNCTUATION.sub(" ", text.replace("\n", " ")).split(" ")
+        pieces = text.replace("\n", " ").split(" ")
         if new := list(set(pieces).difference(self.known)):
             if len(self.known) > REMEMBERED_WORDS:
                 self.known, new = {}, list(set(pieces))
@@ -135,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
     padding is needed.  A null or empty text is the ``end_id`` alone.
 
     tokenizer: path of a ``tokenizers`` file, the same on all executors, that
-    drops white space and splits there and between letters and punctuation.
+    drops white space and splits there.
     """
 
     def packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
