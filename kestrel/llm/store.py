@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kestrel.session import prepare, scratch_folder
+from kestrel.sources.intermediate import shuffles_removed
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -16,5 +17,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     prepare(spark)
     path = scratch_folder(spark, purpose)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
