@@ -34,49 +34,68 @@ ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|pro
     |subscribe|signup|login|search|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|respond|replies|disqus|related|share|sharing
     |social|widgets?|pagination|pager|toolbar|contentinfo|complementary|hidden)(?:$|[\s_-])""", re.I | re.X)
 SPACE = re.compile(r"\s+")
+#: What may stand in a head; any other element ends it.
+HEAD = set("base link meta noscript script style template title".split())
 
 FEATURES = ["words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "beside", "in_article"]
 
 
 class Blocks(HTMLParser):
-    """Flat text blocks of a page: ``found`` holds [text, words in links, beside the article, in an article]."""
+    """Flat text blocks of a page: ``found`` holds [text, words in links, beside the article, in an article].
+
+    An element that its name or class puts beside the article, but that holds
+    the start of the main text and half of the words that such elements leave,
+    is a frame around it, such as a form or a layout with a sidebar.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.found: list[list] = []
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, int]] = []  # tag, and the number of an element beside the article or 0
+        self.asides: list[int] = []  # the open ones
+        self.words = [0]  # in each element beside the article, numbered from 1
+        self.framing: set[int] = set()  # those that hold a place where the main text may start
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
-        self.silent = self.beside = self.article = self.links = 0
+        self.silent = self.article = self.articles = self.links = 0
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.flush()
+        words = sum(b[0].count(" ") + 1 for b in self.found if self.framing.issuperset(b[2]))
+        frames = {a for a in self.framing if 2 * self.words[a] >= words}
+        for block in self.found:
+            block[2] = not frames.issuperset(block[2])
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.found.append([text, self.linked, self.beside > 0, self.article > 0])
+            self.found.append([text, self.linked, tuple(self.asides), self.article > 0])
+            for aside in self.asides:
+                self.words[aside] += text.count(" ") + 1
         self.text, self.linked = [], 0
 
-    def count(self, tag: str, beside: bool, by: int) -> None:
+    def count(self, tag: str, by: int) -> None:
         self.silent += by * (tag in SILENT)
-        self.beside += by * beside
         self.article += by * (tag in ("article", "main"))
         self.links += by * (tag == "a")
 
-    def enter(self, tag: str, beside: bool) -> None:
+    def enter(self, tag: str, aside: int) -> None:
         self.places[tag].append(len(self.open))
-        self.open.append((tag, beside))
-        self.count(tag, beside, 1)
+        self.open.append((tag, aside))
+        if aside:
+            self.asides.append(aside)
+        self.count(tag, 1)
 
-    def leave(self, place: int) -> list[tuple[str, bool]]:
+    def leave(self, place: int) -> list[tuple[str, int]]:
         """End the open elements from ``place`` on, and return them."""
         ended = self.open[place:]
         del self.open[place:]
-        for tag, beside in ended:
+        for tag, aside in ended:
             self.places[tag].pop()
-            self.count(tag, beside, -1)
+            self.count(tag, -1)
+            if aside:
+                self.asides.remove(aside)
         return ended
 
     def last(self, tags: list[str]) -> int:
@@ -89,9 +108,9 @@ class Blocks(HTMLParser):
         bound = self.last(scope)
         inside = [p for t in tags for p in self.places[t][-1:] if p > bound]
         if inside:
-            for tag, beside in self.leave(min(inside)):
+            for tag, aside in self.leave(min(inside)):
                 if tag in FORMATS and scope is not _TABLE:
-                    self.enter(tag, beside)
+                    self.enter(tag, aside)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -100,9 +119,8 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag == "body":  # ends a head that was left open
-            if self.places["head"]:
-                self.leave(self.places["head"][0])
+        if tag not in HEAD and self.places["head"] and not self.places["svg"]:  # its end tag was left out
+            self.leave(self.places["head"][0])
         if tag in _P_ENDS:
             self.end_implied(["p"], _P_SCOPE)
         if tag in ENDS:
@@ -110,7 +128,12 @@ class Blocks(HTMLParser):
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         # a header inside an article holds its title
         beside = tag in ASIDE or tag == "header" and not self.article or tag not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(named))
-        self.enter(tag, beside)
+        if beside:
+            self.words.append(0)
+        self.enter(tag, len(self.words) - 1 if beside else 0)
+        if tag in ("h1", "main") or tag == "article" and not self.articles:  # later articles may be comments
+            self.framing |= {aside for name, aside in self.open if aside and (name == "form" or name not in ASIDE)}
+        self.articles += tag in ("article", "main")
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

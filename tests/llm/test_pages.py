@@ -16,3 +16,20 @@ def test_items_end_where_the_next_begins():
     page = Blocks("<ul><li>a<ul><li>b<li>c</ul><li>d</ul><table><tr><td><p><a>e<p>f</a>g<tr><td>h</table><p>i<div>j</div>")
     assert [b[0] for b in page.found] == list("abcde") + ["fg", "h", "i", "j"] and [b[1] for b in page.found] == [0, 0, 0, 0, 1, 1, 0, 0, 0]
     assert not page.open and not any(page.places.values())
+
+
+STORY = "The harbour was quiet this morning, and nobody expected what the tide would bring. " * 3
+ARTICLE = f"<h1>A quiet morning</h1><p>{STORY}</p><p>{STORY}</p>"
+MENU = "<ul><li><a>Home</a></li><li><a>News</a></li></ul>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<body><div class="site has-sidebar"><nav>{MENU}</nav><article>{ARTICLE}</article><div class="sidebar">{STORY}</div></div></body>',
+    f"<body><form action='/'><nav>{MENU}</nav><article>{ARTICLE}</article><footer>All rights reserved</footer></form></body>",
+    f'<body><div class="post comments-open">{ARTICLE}</div><div id="comments"><p>{STORY * 4}</p></div></body>',
+    f"<html><head><title>Harbour</title><meta charset=utf-8><nav>{MENU}</nav><article>{ARTICLE}</article>",
+    f'<div class="header"><p>The Daily Paper</p></div><main>{ARTICLE}</main><section id="comments"><article>{STORY * 4}</article></section>',
+])
+def test_frames_around_an_article(page):
+    """Layouts made up for the test."""
+    assert main_text(page) == "\n\n".join(["A quiet morning", STORY.strip(), STORY.strip()])
