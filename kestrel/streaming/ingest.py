@@ -16,7 +16,8 @@ Each micro-batch is handled in ``foreachBatch``:
 
 Every output of micro-batch ``e`` is written under ``epoch=e`` with overwrite,
 and only state of epochs below ``e`` is read, so a micro-batch replayed after
-a failure rewrites the same rows: nothing is lost or repeated.
+a failure rewrites the same rows: nothing is lost or repeated.  The records
+are written last and only once, since other streams read them as they come.
 """
 
 from __future__ import annotations
@@ -87,6 +88,8 @@ class IngestBatch:
 
     def __call__(self, deliveries: DataFrame, epoch: int) -> None:
         spark = deliveries.sparkSession
+        if path_exists(spark, f"{self.paths.records}/epoch={epoch}/_SUCCESS"):
+            return  # run again after a stop; streams may have read these records already
         deliveries = deliveries.persist()
         cached_firsts = first_deliveries(deliveries).persist()
         firsts = cached_firsts
@@ -125,7 +128,6 @@ class IngestBatch:
         wm_all = marks.select("batch", (F.col("before") - self.delay * MICROS).alias("wm_us"))
 
         records = ok.join(wm_all, "batch", "left")
-        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{self.paths.records}/epoch={epoch}")
         (decoded.where(F.col("status") != "ok")
          .select("message_id", "received_at", F.col("status").alias("reason"), "payload", "time_value")
          .write.mode("overwrite").parquet(f"{self.paths.quarantine}/epoch={epoch}"))
@@ -135,6 +137,7 @@ class IngestBatch:
         spark.createDataFrame([(newest["batch"], newest["before"], newest["bmax"])],
                               "last_batch long, max_before long, max_last long") \
             .write.mode("overwrite").parquet(f"{self.paths.cursor}/epoch={epoch}")
+        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{self.paths.records}/epoch={epoch}")
         marks.unpersist()
         decoded.unpersist()
         cached_firsts.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans.message_jobs import classified_records
 from kestrel.sources.messages import message_stream
+from kestrel.streaming.ingest import IngestBatch, IngestPaths
 from kestrel.streaming.jobs import daily_counts, start_daily_counts
 
 
@@ -15,6 +16,8 @@ def test_restart_with_late_redeliveries(spark, sf001):
     half = log.agg(F.expr("percentile_approx(received_at, 0.5)")).first()[0]
     log.where(F.col("received_at") < half).write.parquet(f"{root}/log")
     start_daily_counts(spark, message_stream(spark, f"{root}/log"), f"{root}/state")
+    # a stop between the end of a micro-batch and its commit runs it again
+    IngestBatch(IngestPaths(f"{root}/state/ingest"), "timestamp")(log.where(F.col("received_at") < half), 0)
     log.where(F.col("received_at") >= half).write.mode("append").parquet(f"{root}/log")
     # made up for the test: some messages are delivered again after seven hours
     again = log.limit(50).withColumn("received_at", F.expr("received_at + interval 7 hours")).withColumn("delivery_attempt", F.lit(3))
