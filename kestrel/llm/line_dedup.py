@@ -112,7 +112,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
     See ``repeated_lines``.  Lines of fewer than ``min_words`` words stay: that
     two texts share them says little.  A text that loses no line is unchanged,
     null included; one that loses all lines is empty.  Rows that share a doc_id
-    count as one document; rows without doc_id are left as they are.
+    count as one document; rows without doc_id are left as they are.  A column
+    named lines_removed is replaced; all others are kept.
     """
 
     @F.pandas_udf("string")
@@ -126,6 +127,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) ->
         return pd.Series([rest(t, gone) for t, gone in zip(text, lines)], dtype=object)
 
     gone = repeated_lines(docs, min_words, similarity).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = docs.join(gone, docs["doc_id"] == F.col("_id"), "left")
-    return joined.select(*[without("text", "_lines").alias("text") if c == "text" else docs[c] for c in docs.columns],
-                         F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).cast("long").alias("lines_removed"))
+    lines = gone["_lines"]
+    columns = [c for c in docs.columns if c.lower() != "lines_removed"]
+    return docs.join(gone, docs["doc_id"] == gone["_id"], "left").select(
+        *[without(docs["text"], lines).alias("text") if c == "text" else docs[f"`{c}`"] for c in columns],
+        F.when(lines.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("lines_removed"))

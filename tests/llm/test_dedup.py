@@ -85,3 +85,11 @@ def test_repeated_lines_go(spark):
     assert got[3].text == "an own line of several words"
     assert got[4].text is None and got[5].text == "" and got[None].text == long
     assert dedup_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_line_dedup_keeps_other_columns(spark):
+    rows = [(1, "a line of five words\nb", 1, 2, 3, 4), (2, "a line of five words\nc", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _lines int, `a.b` int, lines_removed int")
+    got = dedup_lines(docs)
+    assert got.columns == ["doc_id", "text", "_id", "_lines", "a.b", "lines_removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, rows[0][1], 1, 2, 3, 0), (2, "c", 5, 6, 7, 1)]
