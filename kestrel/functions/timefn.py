@@ -19,6 +19,8 @@ RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\
 DIGITS_PATTERN = r"^[0-9]+\z"
 # The greatest millisecond count whose microseconds fit a 64-bit number.
 MAX_MILLIS = (2**63 - 1) // 1000
+# That time in microseconds: the last one a message can have.
+LAST_MICROS = MAX_MILLIS * 1000
 
 
 def _c(c) -> Column:
@@ -59,10 +61,16 @@ def window_start_micros(ts, seconds: int) -> Column:
     return us - F.pmod(us, F.lit(size))
 
 
+def window_end_micros(start, seconds: int) -> Column:
+    """End of a window from its start; windows that would end after ``LAST_MICROS`` end there."""
+    size = seconds * MICROS
+    return F.least(_c(start), F.lit(LAST_MICROS - size)) + size
+
+
 def window_bounds(ts, seconds: int, start: str = "window_start", end: str = "window_end") -> list[Column]:
     """``window_start`` and ``window_end`` of the tumbling window holding ``ts``."""
     ws = window_start_micros(ts, seconds)
-    return [ntz_from_micros(ws).alias(start), ntz_from_micros(ws + seconds * MICROS).alias(end)]
+    return [ntz_from_micros(ws).alias(start), ntz_from_micros(window_end_micros(ws, seconds)).alias(end)]
 
 
 def window_start(ts, seconds: int) -> Column:

@@ -127,7 +127,7 @@ def combine_per_key_stream(records: DataFrame, keys: list[str], combine: Combine
     expire_us = size + lateness_seconds * 1_000_000
     # Records whose batch watermark is already past the window's expiry are dropped.
     src = (records.withColumn("ws_us", ev - F.pmod(ev, F.lit(size))).where(F.col("ws_us").isNotNull())
-           .where(F.unix_micros(watermark_col) < F.col("ws_us") + expire_us))
+           .where(F.unix_micros(watermark_col) - expire_us < F.col("ws_us")))
     fields = [f.name for f in src.schema.fields]
     key_fields = [src.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + [T.StructField("ws_us", T.LongType()),
@@ -145,7 +145,7 @@ def combine_per_key_stream(records: DataFrame, keys: list[str], combine: Combine
                 acc = combine.add(acc, r)
                 added = True
         state.update((pickle.dumps(acc),))
-        state.setTimeoutTimestamp(max(int((ws + expire_us) // 1000), state.getCurrentWatermarkMs()))
+        state.setTimeoutTimestamp(max((int(ws) + expire_us) // 1000, state.getCurrentWatermarkMs()))
         if added:
             row = dict(zip(keys + ["ws_us"], list(key)))
             row["value"] = combine.extract(acc)

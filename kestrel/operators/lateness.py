@@ -21,11 +21,11 @@ broadcasts it when its measured size is small).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.timefn import MICROS, ntz_from_micros
+from kestrel.functions.timefn import MICROS, ntz_from_micros, window_end_micros, window_start_micros
 
 DEFAULT_DELAY_SECONDS = 3
 DEFAULT_BATCH_SECONDS = 5
@@ -67,6 +67,13 @@ def batch_watermarks(records: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECO
     return before.select("batch", (F.col("__before") - delay_seconds * MICROS).alias("wm_us"))
 
 
+def lateness_class(watermark: Column, end: Column, lateness_seconds: int) -> Column:
+    """on_time, late or dropped.  The lateness is taken off the watermark, since adding it to a far end could overflow."""
+    return (F.when(watermark.isNull() | (watermark < end), F.lit("on_time"))
+             .when(watermark - lateness_seconds * MICROS < end, F.lit("late"))
+             .otherwise(F.lit("dropped")))
+
+
 def classify(records: DataFrame, key: str, window_seconds: int, lateness_seconds: int,
              delay_seconds: int = DEFAULT_DELAY_SECONDS, batch_seconds: int = DEFAULT_BATCH_SECONDS) -> DataFrame:
     """Add batch, window bounds, watermark and timing to ok records.
@@ -76,22 +83,16 @@ def classify(records: DataFrame, key: str, window_seconds: int, lateness_seconds
     ``window_end`` (timestamp_ntz), ``watermark`` (timestamp), ``timing`` and
     the helper columns ``ws_us``, ``we_us`` and ``wm_us``.
     """
-    size = window_seconds * MICROS
     with_batch = records.withColumn("batch", batch_of("received_at", batch_seconds))
     wms = batch_watermarks(with_batch, delay_seconds)
-    ev = F.unix_micros("event_ts")
     out = (with_batch.join(wms, "batch", "left")
-           .withColumn("ws_us", ev - F.pmod(ev, F.lit(size)))
-           .withColumn("we_us", F.col("ws_us") + size))
-    wm, end = F.col("wm_us"), F.col("we_us")
-    timing = (F.when(wm.isNull() | (wm < end), F.lit("on_time"))
-               .when(wm < end + lateness_seconds * MICROS, F.lit("late"))
-               .otherwise(F.lit("dropped")))
+           .withColumn("ws_us", window_start_micros("event_ts", window_seconds))
+           .withColumn("we_us", window_end_micros("ws_us", window_seconds)))
     return (out
             .withColumn("window_start", ntz_from_micros("ws_us"))
             .withColumn("window_end", ntz_from_micros("we_us"))
             .withColumn("watermark", F.timestamp_micros("wm_us"))
-            .withColumn("timing", timing))
+            .withColumn("timing", lateness_class(F.col("wm_us"), F.col("we_us"), lateness_seconds)))
 
 
 def count_panes(classified: DataFrame, key: str, n: int) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.timefn import MICROS, ntz_from_micros, window_start_micros
+from kestrel.functions.timefn import ntz_from_micros, window_end_micros, window_start_micros
 from kestrel.operators.custom import CombineFn, combine_per_key, map_rows, map_windowed_rows
 from kestrel.plans.message_jobs import count_pane_rows
 from kestrel.sources.tables import INCIDENTS, read_table
@@ -64,7 +64,7 @@ def user_combine_per_key(spark: SparkSession, folder: str) -> DataFrame:
     df = df.withColumn("ws_us", window_start_micros("timestamp", 60)).drop("timestamp")
     out = combine_per_key(df, ["pddistrict", "ws_us"], MeanLatitude(), "double")
     return out.select("pddistrict", ntz_from_micros("ws_us").alias("window_start"),
-                      ntz_from_micros(F.col("ws_us") + 60 * MICROS).alias("window_end"),
+                      ntz_from_micros(window_end_micros("ws_us", 60)).alias("window_end"),
                       F.col("value").alias("mean_latitude"))
 
 
@@ -102,5 +102,5 @@ def user_combine_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     last = Window.partitionBy("pddistrict", "ws_us").orderBy(F.col("update").desc())
     final = read_epochs(spark, out).withColumn("__r", F.row_number().over(last)).where("__r = 1")
     return final.select("pddistrict", ntz_from_micros("ws_us").alias("window_start"),
-                        ntz_from_micros(F.col("ws_us") + 60 * MICROS).alias("window_end"),
+                        ntz_from_micros(window_end_micros("ws_us", 60)).alias("window_end"),
                         F.col("value").alias("mean_latitude"))

@@ -28,12 +28,15 @@ def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 def _print_rows(rows) -> None:
     for r in rows:
-        print(r.asDict())
+        print(r.row)
 
 
 def log_rows(df: DataFrame) -> None:
-    """Print every row on the executors that hold it, as the pipelines' logging step does."""
-    df.foreachPartition(_print_rows)
+    """Print every row as JSON on the executors that hold it.
+
+    Spark writes the JSON, since Python has no times after the year 9999.
+    """
+    df.select(F.to_json(F.struct("*")).alias("row")).foreachPartition(_print_rows)
 
 
 def read_epochs(spark: SparkSession, path: str) -> DataFrame:

@@ -28,14 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.timefn import MICROS
-from kestrel.operators.lateness import DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, batch_of
+from kestrel.functions.timefn import LAST_MICROS, MICROS, window_end_micros, window_start_micros
+from kestrel.operators.lateness import DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, batch_of, lateness_class
 from kestrel.operators.messages import RECORD_FIELDS, decode_envelopes, first_deliveries
 from kestrel.session import path_exists
 
-# Watermark of the end-of-input marker of a bounded replay (2200-01-01, in us).
-END_MARKER_US = 7258118400000000
-
 # Epoch folder of the end-of-input marker, above any real micro-batch id.
 END_EPOCH = 999_999_999_999
 
@@ -145,12 +142,8 @@ class IngestBatch:
 
     def _metrics(self, deliveries: DataFrame, decoded: DataFrame, records: DataFrame, wm_all: DataFrame,
                  epoch: int) -> None:
-        size, late_us = self.window_seconds * MICROS, self.lateness * MICROS
-        ev = F.unix_micros("event_ts")
-        end = ev - F.pmod(ev, F.lit(size)) + size
-        wm = F.col("wm_us")
-        timing = (F.when(wm.isNull() | (wm < end), "on_time").when(wm < end + late_us, "late").otherwise("dropped"))
-        t = records.withColumn("timing", timing)
+        end = window_end_micros(window_start_micros("event_ts", self.window_seconds), self.window_seconds)
+        t = records.withColumn("timing", lateness_class(F.col("wm_us"), end, self.lateness))
         st = F.col("status")
         d = (deliveries.select(batch_of("received_at", self.batch_seconds).alias("batch"))
              .groupBy("batch").agg(F.count(F.lit(1)).alias("deliveries")))
@@ -177,13 +170,13 @@ def start_ingest(spark: SparkSession, source: DataFrame, paths: IngestPaths, att
 def mark_end_of_input(spark: SparkSession, paths: IngestPaths) -> None:
     """Append the end-of-input marker a bounded replay needs to close its last windows.
 
-    The marker is a record with a far-future watermark and no key; the pane
+    The marker is a record with the last possible watermark and no key; the pane
     stage advances its watermark on it and drops it.
     """
     schema = ("message_id string, received_at timestamp, event_ts timestamp, batch long, wm_us long, pdid long, "
               "pddistrict string, category string, dayofweek string, descript string, resolution string, "
               "address string, latitude double, longitude double, location string")
-    row = [(None, None, None, None, END_MARKER_US) + (None,) * 10]
+    row = [(None, None, None, None, LAST_MICROS) + (None,) * 10]
     # A numeric epoch keeps the partition column's type the same for readers
     # that listed the folder before the marker was written.
     spark.createDataFrame(row, schema).write.mode("overwrite").parquet(f"{paths.records}/epoch={END_EPOCH}")

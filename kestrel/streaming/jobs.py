@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.payload import decode_payload
-from kestrel.functions.timefn import MICROS, ntz_from_micros, parse_event_time
+from kestrel.functions.timefn import MICROS, ntz_from_micros, parse_event_time, window_end_micros
 from kestrel.operators.messages import DECODED_COLUMNS, RECORD_FIELDS
 from kestrel.schemas import STREAM_SAMPLE_ITEM
 from kestrel.session import scratch_folder
@@ -82,12 +82,12 @@ def run_panes(spark: SparkSession, paths: IngestPaths, out: str, sink: PaneSink,
 
 def _bounds(df: DataFrame, window_seconds: int) -> list:
     return [ntz_from_micros("ws_us").alias("window_start"),
-            ntz_from_micros(F.col("ws_us") + window_seconds * MICROS).alias("window_end")]
+            ntz_from_micros(window_end_micros("ws_us", window_seconds)).alias("window_end")]
 
 
 def count_table_shape(key: str, window_seconds: int):
     def shape(df: DataFrame) -> DataFrame:
-        end = ntz_from_micros(F.col("ws_us") + window_seconds * MICROS)
+        end = ntz_from_micros(window_end_micros("ws_us", window_seconds))
         wm = F.timestamp_add("MICROSECOND", F.lit(-1), end)
         return df.select(F.col("k").alias(key), F.col("n").cast("double").alias("value"), *_bounds(df, window_seconds),
                          wm.alias("watermark"), (F.timestamp_add("MICROSECOND", F.lit(1), wm) < end).alias("late"),
@@ -302,7 +302,7 @@ def start_daily_counts(spark: SparkSession, messages: DataFrame, base: str, once
         queries[0].awaitTermination()
     event = F.unix_micros("event_ts")
     day = event - F.pmod(event, F.lit(DAY * MICROS))
-    taken = F.col("wm_us").isNull() | (F.col("wm_us") < day + 8 * DAY * MICROS)
+    taken = F.col("wm_us").isNull() | (F.col("wm_us") - 8 * DAY * MICROS < day)
     counts = record_stream(spark, paths).where(taken).groupBy("pddistrict", day.alias("day_us")).count()
     queries.append(counts.writeStream.outputMode("update").foreachBatch(CountsUpsert(f"{base}/current", "pddistrict", "day_us"))
                    .option("checkpointLocation", f"{base}/_daily_checkpoint")
@@ -316,7 +316,7 @@ def daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """The current counts that ``start_daily_counts`` keeps under ``base``."""
     return latest_version(spark, f"{base}/current").select(
         "pddistrict", "count", ntz_from_micros("day_us").alias("window_start"),
-        ntz_from_micros(F.col("day_us") + DAY * MICROS).alias("window_end"))
+        ntz_from_micros(window_end_micros("day_us", DAY)).alias("window_end"))
 
 
 def district_counts_daily_stream(spark: SparkSession, folder: str) -> DataFrame:

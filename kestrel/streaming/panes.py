@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.geo import location_latitude, location_longitude, vincenty_km
-from kestrel.functions.timefn import MICROS
+from kestrel.functions.timefn import LAST_MICROS, MICROS, window_start_micros
 from kestrel.operators.sampling import id_priority
 
 OUTPUT_SCHEMA = ("k string, ws_us long, pane_index int, timing string, n long, seen long, items string, "
@@ -43,6 +43,11 @@ TIE_KM = 1e-9
 # Spark's watermark is the latest batch watermark minus this lag, so records of
 # a batch that spans two micro-batches are never behind Spark's watermark.
 WATERMARK_LAG_MS = 1
+# Stands for the missing watermark of the first batch; lower than any time.
+NO_WATERMARK = -2**62
+# Spark's watermark goes no further (year 2255), since pandas has no times after 2262, until the end-of-input
+# marker takes it one second on.  Windows beyond fire when a record of theirs shows that they ended, or at the end.
+FAR_MICROS = 9_000_000_000_000_000
 
 
 def _clean(v):
@@ -119,13 +124,18 @@ class PaneFunction:
         acc.sort(key=lambda x: x[0])
         return acc[: self.k]
 
+    def _ends(self, ws: int) -> tuple[int, int]:
+        """Watermarks at which a window ends and at which it takes no more late records."""
+        end = min(ws + self.size, LAST_MICROS)
+        return end, min(end + self.lateness, LAST_MICROS)
+
     def _new_window(self):
         return [False, self._empty(), 0, 0, None, self._empty(), [], 0]
 
     def _window(self, k, ws, st, rows, watermark, out):
         """Advance one window's panes over its rows; returns (state or None when expired, watermark)."""
         pane0_done, pane0, late_rank, open_pane, open_since, open_acc, window_acc, seen = st
-        end = ws + self.size
+        end, closes = self._ends(ws)
 
         def emit(index, acc, rows_in_pane):
             rec = {"k": k, "ws_us": ws, "pane_index": index, "timing": "on_time" if index == 0 else "late",
@@ -139,16 +149,14 @@ class PaneFunction:
 
         for row in rows:
             w = row["wm_us"]
-            w = None if w is None else int(w)
-            if w is not None:
-                watermark = w if watermark is None else max(watermark, w)
-            if w is None or w < end:
+            watermark = w if watermark is None else max(watermark, w)
+            if w < end:
                 pane0 = self._add(pane0, row)
                 seen += 1
                 if self.reducer == "sample":
                     window_acc = self._add(window_acc, row)
                 continue
-            if w >= end + self.lateness:
+            if w >= closes:
                 continue
             if not pane0_done:
                 if seen > 0:
@@ -179,7 +187,7 @@ class PaneFunction:
             if seen > 0:
                 emit(0, pane0, seen)
             pane0_done, pane0 = True, self._empty()
-        if watermark is not None and watermark >= end + self.lateness:
+        if watermark is not None and watermark >= closes:
             pending = (late_rank % self.every) if self.every is not None else late_rank
             if pending > 0 and (self.every is not None or open_pane > 0):
                 emit(open_pane, open_acc, pending)
@@ -188,8 +196,8 @@ class PaneFunction:
 
     def _deadline(self, ws, st) -> int:
         """Spark-watermark timestamp (ms) at which this window needs attention next."""
-        end = ws + self.size
-        target = end if not st[0] else end + self.lateness
+        end, closes = self._ends(ws)
+        target = min(closes if st[0] else end, FAR_MICROS + MICROS)
         # Spark's watermark trails the batch watermark by the lag; a timeout
         # fires once Spark's watermark passes it, i.e. once W reaches the target.
         return target // 1000 - WATERMARK_LAG_MS - 1
@@ -205,12 +213,12 @@ class PaneFunction:
             by_window.setdefault(int(row["ws_us"]), []).append(row)
         spark_wm = state.getCurrentWatermarkMs()
         base_wm = (spark_wm + WATERMARK_LAG_MS) * 1000 if spark_wm > 0 else None
+        if base_wm is not None and base_wm > FAR_MICROS:
+            base_wm = LAST_MICROS
         # The batch watermark reached in this call: the latest of its rows'.
         call_wm = base_wm
         for row in rows:
-            w = row["wm_us"]
-            if w is not None:
-                call_wm = int(w) if call_wm is None else max(call_wm, int(w))
+            call_wm = row["wm_us"] if call_wm is None else max(call_wm, row["wm_us"])
         out: list = []
         for ws in sorted(set(windows) | set(by_window)):
             st = windows.get(ws) or self._new_window()
@@ -239,13 +247,13 @@ def _exact(records: DataFrame, name: str) -> Column:
 def pane_input(records: DataFrame, key: str, window_seconds: int, reducer: str, seed: int = 0,
                item_fields: list[str] | None = None) -> DataFrame:
     """Project the record stream to what the state function needs, on the JVM side."""
-    size = window_seconds * MICROS
-    ev = F.unix_micros("event_ts")
-    ws = ev - F.pmod(ev, F.lit(size))
+    ws = window_start_micros("event_ts", window_seconds)
     bucket = F.floor(ws / F.lit(max(BUCKET_SECONDS, window_seconds) * MICROS))
-    cols = [F.col(key).alias("k"), ws.alias("ws_us"), bucket.cast("long").alias("bucket"),
-            "message_id", F.unix_micros("received_at").alias("r_us"), "batch", "wm_us",
-            F.timestamp_micros(F.coalesce(F.col("wm_us"), F.lit(WATERMARK_LAG_MS * 1000))).alias("wm_ts")]
+    # no nulls in whole numbers: pandas would make them floats, which round far times
+    cols = [F.col(key).alias("k"), F.coalesce(ws, F.lit(0)).alias("ws_us"), bucket.cast("long").alias("bucket"),
+            "message_id", F.unix_micros("received_at").alias("r_us"), "batch", F.coalesce("wm_us", F.lit(NO_WATERMARK)).alias("wm_us"),
+            F.timestamp_micros(F.when(F.col("wm_us") == LAST_MICROS, FAR_MICROS + MICROS).otherwise(F.greatest(
+                F.least(F.coalesce("wm_us", F.lit(0)), F.lit(FAR_MICROS)), F.lit(WATERMARK_LAG_MS * 1000)))).alias("wm_ts")]
     if reducer == "pair":
         cols += ["pdid", location_latitude("location").alias("lat"), location_longitude("location").alias("lon")]
     if reducer == "sample":
