@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +39,13 @@ def position(lat, lon) -> Column:
                     (normal * (1 - E2) * F.sin(phi)).alias("z"))
 
 
+def positions(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """``position`` for arrays: a row of x, y, z for each point."""
+    phi, lam = np.radians(lat), np.radians(lon)
+    normal = A_KM / np.sqrt(1 - E2 * np.sin(phi) ** 2)
+    return np.column_stack([normal * np.cos(phi) * np.cos(lam), normal * np.cos(phi) * np.sin(lam), normal * (1 - E2) * np.sin(phi)])
+
+
 def straight_km(a: str, b: str) -> Column:
     """Straight distance between two position columns."""
     return F.sqrt(sum((F.col(f"{a}.{k}") - F.col(f"{b}.{k}")) * (F.col(f"{a}.{k}") - F.col(f"{b}.{k}")) for k in "xyz"))

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from kestrel.functions.geo import location_latitude, location_longitude, vincenty_km
+from kestrel.functions.geo import location_latitude, location_longitude
 from kestrel.functions.timefn import LAST_MICROS, MICROS, window_start_micros
 from kestrel.operators.sampling import id_priority
+from kestrel.operators.sweep import closest_two
 
 OUTPUT_SCHEMA = ("k string, ws_us long, pane_index int, timing string, n long, seen long, items string, "
                  "pdid_a long, pdid_b long, min_distance double")
@@ -39,7 +40,6 @@ STATE_SCHEMA = "windows string"
 # one state-function call serves many small windows of a key.
 BUCKET_SECONDS = 600
 
-TIE_KM = 1e-9
 # Spark's watermark is the latest batch watermark minus this lag, so records of
 # a batch that spans two micro-batches are never behind Spark's watermark.
 WATERMARK_LAG_MS = 1
@@ -76,24 +76,13 @@ def _sorted_rows(pdfs, fields: list[str]) -> list[dict]:
 
 
 def _best_pair(points: list) -> tuple:
-    """Nearest two incidents among (pdid, lat, lon); ties within TIE_KM go to the least ids."""
+    """Nearest two incidents among (pdid, lat, lon); ties go to the least ids."""
     by_id = {}
     for pid, lat, lon in points:
-        if pid is not None and lat is not None and lon is not None and pid not in by_id:
-            by_id[pid] = (lat, lon)
-    ids = sorted(by_id)
-    if len(ids) < 2:
-        return None, None, None
-    lat = np.array([by_id[i][0] for i in ids])
-    lon = np.array([by_id[i][1] for i in ids])
-    ia, ib = np.triu_indices(len(ids), 1)
-    d = vincenty_km(lat[ia], lon[ia], lat[ib], lon[ib])
-    if np.all(np.isnan(d)):
-        return None, None, None
-    m = np.nanmin(d)
-    near = np.where(d <= m + TIE_KM)[0]
-    best = min((ids[ia[j]], ids[ib[j]]) for j in near)
-    return int(best[0]), int(best[1]), float(m)
+        if pid is not None and lat is not None and lon is not None:
+            by_id.setdefault(pid, (lat, lon))
+    ids = np.array(list(by_id), dtype=np.int64)
+    return closest_two(ids, *np.array(list(by_id.values()), dtype=float).reshape(-1, 2).T)
 
 
 class PaneFunction:
