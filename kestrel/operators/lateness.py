@@ -20,12 +20,12 @@ broadcasts it when its measured size is small).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.timefn import MICROS, ntz_from_micros, window_end_micros, window_start_micros
+from kestrel.operators.spacing import slice_of, spaced_times
+from kestrel.sources.intermediate import Intermediates
 
 DEFAULT_DELAY_SECONDS = 3
 DEFAULT_BATCH_SECONDS = 5
@@ -111,46 +111,32 @@ def count_panes(classified: DataFrame, key: str, n: int) -> DataFrame:
     return on_time.unionByName(late)
 
 
-_DELAY_OUT = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("pane_index", T.IntegerType())])
+#: What ``delay_panes`` and ``pane_counts`` need of a classified record, beside its key.
+DELAY_PANE_COLUMNS = ["received_at", "ws_us", "window_start", "window_end", "timing"]
 
 
-def _delay_panes_group(delay_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ws_us", "r_us", "message_id"], kind="mergesort")
-        windows = pdf["ws_us"].tolist()
-        times = pdf["r_us"].tolist()
-        panes = []
-        current, pane, opened = None, 0, None
-        for w, t in zip(windows, times):
-            if w != current:
-                current, pane, opened = w, 0, None
-            if opened is None or t - opened >= delay_us:
-                pane += 1
-                opened = t
-            panes.append(pane)
-        return pd.DataFrame({"message_id": pdf["message_id"].to_numpy(), "pane_index": panes})
-    return run
-
-
-def delay_panes(classified: DataFrame, key: str, delay_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
+def delay_panes(classified: DataFrame, key: str, delay_seconds: int = 60) -> DataFrame:
     """Pane index per non-dropped record, firing again ``delay_seconds`` after a pane's first late arrival.
 
     A late pane opens at its first record's received_at and takes every late
     record received less than ``delay_seconds`` later; the next late record
-    opens the next pane.  This chain is sequential, so the late arrivals --
-    three narrow columns -- are walked in pandas, one call per key and hour
-    of window starts (many windows per call, a bounded span of event time
-    per call); the on-time records, the bulk of the stream, never leave the
-    JVM.
+    opens the next pane.  The openings come from ``spaced_times``.  Each late
+    record finds its own among those of its slice of time and the one before.
+    The records are written once on the way, so leave out columns that are not
+    needed; ``DELAY_PANE_COLUMNS`` and the key are.
     """
-    live = classified.where(F.col("timing") != "dropped")
-    late = live.where(F.col("timing") == "late")
-    grouped = late.select(key, "ws_us", F.floor(F.col("ws_us") / F.lit(bucket_seconds * MICROS)).alias("__bucket"),
-                          "message_id", F.unix_micros("received_at").alias("r_us"))
-    assigned = grouped.groupBy(key, "__bucket").applyInPandas(_delay_panes_group(delay_seconds * MICROS), _DELAY_OUT)
-    late_out = late.join(assigned, "message_id")
+    delay = delay_seconds * MICROS
+    live = Intermediates(classified.sparkSession, "delay-panes").store(classified.where(F.col("timing") != "dropped"))
     on_time = live.where(F.col("timing") == "on_time").withColumn("pane_index", F.lit(0))
-    return on_time.unionByName(late_out)
+    # without the key if it is null, so null is a group of its own
+    late = (live.where(F.col("timing") == "late").withColumn("__group", F.concat_ws(":", F.col("ws_us").cast("string"), key))
+            .withColumn("__at", F.unix_micros("received_at")).withColumn("__slice", slice_of("__at", delay)))
+    opened = spaced_times(late.select(F.col("__group").alias("group"), F.col("__at").alias("at")), delay)
+    opened = opened.select(F.col("group").alias("__group"), F.col("at").alias("__opened"),
+                           F.row_number().over(Window.partitionBy("group").orderBy("at")).alias("pane_index"))
+    reach = opened.withColumn("__slice", F.explode(F.array(slice_of("__opened", delay), slice_of("__opened", delay) + 1)))
+    own = late.join(reach, ["__group", "__slice"]).where((F.col("__opened") <= F.col("__at")) & (F.col("__at") - delay < F.col("__opened")))
+    return on_time.unionByName(own.select(*on_time.columns))
 
 
 def pane_counts(paned: DataFrame, key: str) -> DataFrame:

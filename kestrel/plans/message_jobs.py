@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.timefn import MICROS, ntz_from_micros, window_start_micros
 from kestrel.operators.counts import with_count_table_columns
-from kestrel.operators.lateness import (DAY, DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, accumulate_pane_counts,
+from kestrel.operators.lateness import (DAY, DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, DELAY_PANE_COLUMNS, accumulate_pane_counts,
                                         batch_of, classify, count_panes, delay_panes, pane_counts,
                                         running_max_before)
 from kestrel.operators.messages import (DECODED_COLUMNS, decode_messages, deliveries_event_time, ok_records,
@@ -66,7 +66,7 @@ def late_delay_panes(spark: SparkSession, folder: str, attr: str = "ts", window_
                      lateness_seconds: int = 7 * DAY, delay_seconds: int = 60) -> DataFrame:
     """Pane of each non-dropped record when a minute window fires at the watermark and 60 s after late arrivals."""
     c = classified_records(spark, folder, "pddistrict", attr, window_seconds, lateness_seconds)
-    return delay_panes(c, "pddistrict", delay_seconds).select("message_id", "pddistrict", "window_start",
+    return delay_panes(c.select("message_id", "pddistrict", *DELAY_PANE_COLUMNS), "pddistrict", delay_seconds).select("message_id", "pddistrict", "window_start",
                                                               "window_end", "timing", "pane_index")
 
 
@@ -145,7 +145,7 @@ def district_counts_10s_accumulating_panes(spark: SparkSession, folder: str) ->
 def district_counts_60s_delay_panes(spark: SparkSession, folder: str) -> DataFrame:
     """Minute district panes firing 60 s after late arrivals, from the stored log (attribute ``ts``)."""
     c = classified_records(spark, folder, "pddistrict", "ts", 60, 7 * DAY)
-    counts = pane_counts(delay_panes(c, "pddistrict", 60), "pddistrict")
+    counts = pane_counts(delay_panes(c.select("pddistrict", *DELAY_PANE_COLUMNS), "pddistrict", 60), "pddistrict")
     return counts.select("pddistrict", F.col("n").alias("count"), "window_start", "window_end", "pane_index",
                          "timing")
 
