@@ -33,6 +33,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder that the caller has written in this run, so that all its files appear at once."""
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = new(to).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(new(to).getParent())
+    if not files.rename(new(path), new(to)):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 class Intermediates:
     """Tables that one job writes on its way to a result.
 

@@ -17,7 +17,8 @@ Each micro-batch is handled in ``foreachBatch``:
 Every output of micro-batch ``e`` is written under ``epoch=e`` with overwrite,
 and only state of epochs below ``e`` is read, so a micro-batch replayed after
 a failure rewrites the same rows: nothing is lost or repeated.  The records
-are written last and only once, since other streams read them as they come.
+are written last and only once, since other streams read them as they come;
+they appear by a rename, so a running stream never takes part of a micro-batch.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from kestrel.functions.timefn import LAST_MICROS, MICROS, window_end_micros, win
 from kestrel.operators.lateness import DEFAULT_BATCH_SECONDS, DEFAULT_DELAY_SECONDS, batch_of, lateness_class
 from kestrel.operators.messages import RECORD_FIELDS, decode_envelopes, first_deliveries
 from kestrel.session import path_exists
+from kestrel.sources.intermediate import move_folder
 
 # Epoch folder of the end-of-input marker, above any real micro-batch id.
 END_EPOCH = 999_999_999_999
@@ -47,6 +49,10 @@ class IngestPaths:
     def records(self) -> str:
         return f"{self.base}/records"
 
+    @property
+    def staged(self) -> str:
+        return f"{self.base}/_staged"
+
     @property
     def quarantine(self) -> str:
         return f"{self.base}/quarantine"
@@ -64,11 +70,10 @@ class IngestPaths:
         return f"{self.base}/_checkpoint"
 
 
-def _earlier(spark: SparkSession, path: str, epoch: int, cols: list[str]) -> DataFrame | None:
+def _earlier(spark: SparkSession, path: str, epoch: int, columns: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
-    return df.where(F.col("epoch") < epoch).select(*cols)
+    return spark.read.schema(f"{columns}, epoch long").parquet(path).where(F.col("epoch") < epoch)
 
 
 class IngestBatch:
@@ -95,14 +100,14 @@ class IngestBatch:
             deliveries.unpersist()
             return
         for path in (self.paths.records, self.paths.quarantine):
-            seen = _earlier(spark, path, epoch, ["message_id"])
+            seen = _earlier(spark, path, epoch, "message_id string")
             if seen is not None:
                 firsts = firsts.join(seen, "message_id", "left_anti")
         decoded = decode_envelopes(firsts, self.attr, keep_raw=True) \
             .withColumn("batch", batch_of("received_at", self.batch_seconds)).persist()
 
         ok = decoded.where(F.col("status") == "ok")
-        cur = _earlier(spark, self.paths.cursor, epoch, ["epoch", "last_batch", "max_before", "max_last"])
+        cur = _earlier(spark, self.paths.cursor, epoch, "last_batch long, max_before long, max_last long")
         last = cur.orderBy(F.col("epoch").desc()).first() if cur is not None else None
         last_batch = last["last_batch"] if last else None
         max_before = last["max_before"] if last else None
@@ -134,7 +139,8 @@ class IngestBatch:
         spark.createDataFrame([(newest["batch"], newest["before"], newest["bmax"])],
                               "last_batch long, max_before long, max_last long") \
             .write.mode("overwrite").parquet(f"{self.paths.cursor}/epoch={epoch}")
-        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{self.paths.records}/epoch={epoch}")
+        records.select(*RECORD_COLUMNS).write.mode("overwrite").parquet(f"{self.paths.staged}/epoch={epoch}")
+        move_folder(spark, f"{self.paths.staged}/epoch={epoch}", f"{self.paths.records}/epoch={epoch}")
         marks.unpersist()
         decoded.unpersist()
         cached_firsts.unpersist()

@@ -19,15 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.functions.payload import decode_payload
 from kestrel.functions.timefn import MICROS, ntz_from_micros, parse_event_time, window_end_micros
 from kestrel.operators.messages import DECODED_COLUMNS, RECORD_FIELDS
-from kestrel.schemas import STREAM_SAMPLE_ITEM
 from kestrel.session import scratch_folder
 from kestrel.sources.messages import message_stream
 from kestrel.sources.sinks import latest_version, log_rows, read_epochs, require_not_null, write_epoch
 from kestrel.sources.tables import MESSAGES, table_path
 from kestrel.streaming.ingest import IngestPaths, mark_end_of_input, read_quarantine, read_records, start_ingest
 from kestrel.streaming.panes import panes
-
-DAY = 86400
+from kestrel.streaming.presets import DAY, PRESETS, Preset, count_table_shape, minute_count_shape, window_columns
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("received_at", T.TimestampType()),
@@ -80,21 +78,6 @@ def run_panes(spark: SparkSession, paths: IngestPaths, out: str, sink: PaneSink,
     return f"{out}/panes"
 
 
-def _bounds(df: DataFrame, window_seconds: int) -> list:
-    return [ntz_from_micros("ws_us").alias("window_start"),
-            ntz_from_micros(window_end_micros("ws_us", window_seconds)).alias("window_end")]
-
-
-def count_table_shape(key: str, window_seconds: int):
-    def shape(df: DataFrame) -> DataFrame:
-        end = ntz_from_micros(window_end_micros("ws_us", window_seconds))
-        wm = F.timestamp_add("MICROSECOND", F.lit(-1), end)
-        return df.select(F.col("k").alias(key), F.col("n").cast("double").alias("value"), *_bounds(df, window_seconds),
-                         wm.alias("watermark"), (F.timestamp_add("MICROSECOND", F.lit(1), wm) < end).alias("late"),
-                         "pane_index", "timing")
-    return shape
-
-
 def append_count_table(path: str, key: str):
     """Also append each pane to the count table (its six columns, no pane columns)."""
     def extra(shaped: DataFrame, epoch: int) -> None:
@@ -106,6 +89,14 @@ def _log_path(folder: str) -> str:
     return table_path(folder, MESSAGES)
 
 
+def preset_panes(spark: SparkSession, folder: str, preset: Preset, log: bool = True, shape=None, **changes) -> DataFrame:
+    """The panes of one preset over the stored log."""
+    base = scratch_folder(spark, "panes")
+    paths = ingest(spark, _log_path(folder), base, preset.attribute)
+    out = f"{base}/out"
+    return read_epochs(spark, run_panes(spark, paths, out, PaneSink(out, shape or preset.shape, log), **preset.panes | changes))
+
+
 def count_stream(spark: SparkSession, folder: str, key: str, every: int, base: str | None = None,
                  paths: IngestPaths | None = None) -> DataFrame:
     base = base or scratch_folder(spark, f"{key}-counts-10s")
@@ -143,7 +134,7 @@ def district_counts_10s_accumulating(spark: SparkSession, folder: str) -> DataFr
     paths = ingest(spark, _log_path(folder), base, "timestamp")
 
     def shape(df: DataFrame) -> DataFrame:
-        return df.select(F.col("k").alias("pddistrict"), F.col("seen").alias("count"), *_bounds(df, 10),
+        return df.select(F.col("k").alias("pddistrict"), F.col("seen").alias("count"), *window_columns(10),
                          "pane_index", "timing")
     out = f"{base}/panes-acc"
     return read_epochs(spark, run_panes(spark, paths, out, PaneSink(out, shape, log=False), key="pddistrict",
@@ -152,53 +143,18 @@ def district_counts_10s_accumulating(spark: SparkSession, folder: str) -> DataFr
 
 def district_counts_60s_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Minute district panes (attribute 'ts'): at the watermark, then 60 s after late arrivals; count required."""
-    base = scratch_folder(spark, "district-60s")
-    paths = ingest(spark, _log_path(folder), base, "ts")
-
-    def shape(df: DataFrame) -> DataFrame:
-        out = df.select(F.col("k").alias("pddistrict"), F.col("n").alias("count"), *_bounds(df, 60),
-                        "pane_index", "timing")
-        return require_not_null(out, ["count"])
-    out = f"{base}/panes-60s"
-    return read_epochs(spark, run_panes(spark, paths, out, PaneSink(out, shape, log=False), key="pddistrict",
-                                        window_seconds=60, lateness_seconds=7 * DAY, reducer="count",
-                                        delay_seconds=60))
-
-
-SAMPLE_FIELDS = [f.name for f in STREAM_SAMPLE_ITEM.fields]
+    return preset_panes(spark, folder, PRESETS["district_counts_60s_stream"], log=False,
+                        shape=lambda df: require_not_null(minute_count_shape(df), ["count"]))
 
 
 def district_sample_60s_stream(spark: SparkSession, folder: str, k: int = 3, seed: int = 0) -> DataFrame:
     """Three uniformly drawn records per district and minute (attribute 'Text.timestamp'), accumulating."""
-    base = scratch_folder(spark, "district-sample-60s")
-    paths = ingest(spark, _log_path(folder), base, "Text.timestamp")
-
-    def shape(df: DataFrame) -> DataFrame:
-        times = {f.name for f in STREAM_SAMPLE_ITEM.fields if f.dataType == T.TimestampType()}
-        written = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType) for f in STREAM_SAMPLE_ITEM.fields])
-        items = F.transform(F.from_json("items", T.ArrayType(written)), lambda x: F.struct(
-            *[(F.timestamp_micros(x[n]) if n in times else x[n]).alias(n) for n in SAMPLE_FIELDS]))
-        return df.select(F.col("k").alias("pddistrict"), *_bounds(df, 60), "pane_index", "timing", "seen",
-                         items.alias("items"))
-    out = f"{base}/panes-sample"
-    return read_epochs(spark, run_panes(spark, paths, out, PaneSink(out, shape), key="pddistrict",
-                                        window_seconds=60, lateness_seconds=DAY, reducer="sample", every=5, k=k,
-                                        seed=seed, item_fields=["message_id", "pdid", "event_ts", "category",
-                                                                "descript", "dayofweek", "resolution", "address",
-                                                                "latitude", "longitude", "location"]))
+    return preset_panes(spark, folder, PRESETS["district_sample_60s_stream"], k=k, seed=seed)
 
 
 def district_closest_pair_10s_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest two incidents per district, 10-second window and pane (attribute 'Text.timestamp')."""
-    base = scratch_folder(spark, "district-pair-10s")
-    paths = ingest(spark, _log_path(folder), base, "Text.timestamp")
-
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(F.col("k").alias("pddistrict"), *_bounds(df, 10), "pane_index", "timing",
-                         "pdid_a", "pdid_b", "min_distance")
-    out = f"{base}/panes-pair"
-    return read_epochs(spark, run_panes(spark, paths, out, PaneSink(out, shape), key="pddistrict",
-                                        window_seconds=10, lateness_seconds=DAY, reducer="pair", every=10))
+    return preset_panes(spark, folder, PRESETS["district_closest_pair_10s_stream"])
 
 
 class TotalsMerge:
