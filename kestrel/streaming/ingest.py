@@ -92,19 +92,19 @@ class IngestBatch:
         spark = deliveries.sparkSession
         if path_exists(spark, f"{self.paths.records}/epoch={epoch}/_SUCCESS"):
             return  # run again after a stop; streams may have read these records already
-        deliveries = deliveries.persist()
-        cached_firsts = first_deliveries(deliveries).persist()
-        firsts = cached_firsts
-        if firsts.isEmpty():
-            cached_firsts.unpersist()
-            deliveries.unpersist()
+        if deliveries.isEmpty():
             return
+        # Messages are read again rather than kept: held in memory, a file of them is many times its size.
+        arrived = (deliveries.select(batch_of("received_at", self.batch_seconds).alias("batch"))
+                   .groupBy("batch").agg(F.count(F.lit(1)).alias("deliveries")).persist())
+        firsts = first_deliveries(deliveries)
         for path in (self.paths.records, self.paths.quarantine):
             seen = _earlier(spark, path, epoch, "message_id string")
             if seen is not None:
                 firsts = firsts.join(seen, "message_id", "left_anti")
-        decoded = decode_envelopes(firsts, self.attr, keep_raw=True) \
-            .withColumn("batch", batch_of("received_at", self.batch_seconds)).persist()
+        decoded = decode_envelopes(firsts, self.attr, keep_raw=True)
+        raw = {c: F.when(F.col("status") != "ok", F.col(c)) for c in ("payload", "time_value")}
+        decoded = decoded.withColumns(raw | {"batch": batch_of("received_at", self.batch_seconds)}).persist()
 
         ok = decoded.where(F.col("status") == "ok")
         cur = _earlier(spark, self.paths.cursor, epoch, "last_batch long, max_before long, max_last long")
@@ -116,7 +116,7 @@ class IngestBatch:
         # Greatest ok event time per arrival batch, continuing the previous
         # micro-batch's last (possibly partial) batch.
         per_batch = ok.groupBy("batch").agg(F.max(F.unix_micros("event_ts")).alias("bmax"))
-        batches = deliveries.select(batch_of("received_at", self.batch_seconds).alias("batch")).distinct()
+        batches = arrived.select("batch")
         if last_batch is not None:
             per_batch = per_batch.unionByName(
                 spark.createDataFrame([(last_batch, max_last)], "batch long, bmax long")) \
@@ -133,7 +133,7 @@ class IngestBatch:
         (decoded.where(F.col("status") != "ok")
          .select("message_id", "received_at", F.col("status").alias("reason"), "payload", "time_value")
          .write.mode("overwrite").parquet(f"{self.paths.quarantine}/epoch={epoch}"))
-        self._metrics(deliveries, decoded, records, wm_all, epoch)
+        self._metrics(arrived, decoded, records, wm_all, epoch)
 
         newest = marks.orderBy(F.col("batch").desc()).first()
         spark.createDataFrame([(newest["batch"], newest["before"], newest["bmax"])],
@@ -143,16 +143,13 @@ class IngestBatch:
         move_folder(spark, f"{self.paths.staged}/epoch={epoch}", f"{self.paths.records}/epoch={epoch}")
         marks.unpersist()
         decoded.unpersist()
-        cached_firsts.unpersist()
-        deliveries.unpersist()
+        arrived.unpersist()
 
-    def _metrics(self, deliveries: DataFrame, decoded: DataFrame, records: DataFrame, wm_all: DataFrame,
+    def _metrics(self, arrived: DataFrame, decoded: DataFrame, records: DataFrame, wm_all: DataFrame,
                  epoch: int) -> None:
         end = window_end_micros(window_start_micros("event_ts", self.window_seconds), self.window_seconds)
         t = records.withColumn("timing", lateness_class(F.col("wm_us"), end, self.lateness))
         st = F.col("status")
-        d = (deliveries.select(batch_of("received_at", self.batch_seconds).alias("batch"))
-             .groupBy("batch").agg(F.count(F.lit(1)).alias("deliveries")))
         n = decoded.groupBy("batch").agg(F.count(F.lit(1)).alias("new_messages"),
                                          F.count(F.when(st == "ok", 1)).alias("ok"),
                                          F.count(F.when(st == "bad_payload", 1)).alias("bad_payload"),
@@ -160,7 +157,7 @@ class IngestBatch:
         c = t.groupBy("batch").agg(F.count(F.when(F.col("timing") == "on_time", 1)).alias("on_time"),
                                    F.count(F.when(F.col("timing") == "late", 1)).alias("late"),
                                    F.count(F.when(F.col("timing") == "dropped", 1)).alias("dropped"))
-        out = d.join(n, "batch", "left").join(c, "batch", "left").join(wm_all, "batch", "left")
+        out = arrived.join(n, "batch", "left").join(c, "batch", "left").join(wm_all, "batch", "left")
         out.write.mode("overwrite").parquet(f"{self.paths.metrics}/epoch={epoch}")
 
 

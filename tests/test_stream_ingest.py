@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import message_jobs as mj
 from kestrel.sources.messages import message_stream
-from kestrel.streaming.ingest import IngestPaths, read_metrics, read_quarantine, read_records, start_ingest
+from kestrel.streaming.ingest import IngestBatch, IngestPaths, read_metrics, read_quarantine, read_records, start_ingest
 
 
 def split_log(spark, folder, parts):
@@ -64,3 +64,16 @@ def test_registered_stream_forms(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     a, b = jobs.bad_message_quarantine_stream(spark, sf001), mj.bad_message_quarantine(spark, sf001)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_readable_messages_are_not_held_in_memory(spark, sf001, monkeypatch):
+    log = spark.read.parquet(f"{sf001}/incident_messages.parquet")
+    held, persist = [], type(log).persist
+    monkeypatch.setattr(type(log), "persist", lambda df, *a: held.append(persist(df, *a)) or held[-1])
+    paths = IngestPaths(tempfile.mkdtemp(prefix="ingest-"))
+    IngestBatch(paths, "timestamp")(log, 0)
+    bad = {r.message_id for r in read_quarantine(spark, paths).collect()}
+    assert bad and held
+    for df in held:
+        if "payload" in df.columns:
+            assert {r.message_id for r in df.where("payload is not null").select("message_id").collect()} <= bad
