@@ -25,16 +25,24 @@ BUCKET_ROWS = 2_048
 
 PARITIES = ["parity0", "parity1", "parity2", "parity3"]
 
-SAMPLE_TEXTS, SAMPLE_CHARS, COUNT_BITS = 2_000, 4_000, 18
+COUNT_BITS = 18
 
 
 def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often words occur in some of the texts, by the leading bits of their hashes."""
-    some = docs.where("text is not null").select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_TEXTS).toPandas()["text"]
+    """How often words occur in the texts, by the leading bits of their hashes."""
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for part in parts:
+            for words in words_of(part.column("text")):
+                counts += np.bincount((words.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["word", "n"])
+
+    found = docs.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for words in words_of(pa.array(some, pa.string())):
-        counts += np.bincount((words.hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
-    return counts.astype(np.uint32)
+    counts[found["word"].to_numpy(np.int64)] = found["n"]
+    return np.minimum(counts, 2**32 - 1).astype(np.uint32)
 
 
 def allowed_edits(size: np.ndarray, similarity: float) -> np.ndarray:

@@ -40,3 +40,8 @@ def test_rows_of_numbers_stay(spark):
     rows = [f"2024-01-{d:02} {d * 7 % 90 + 10}.{d % 10} {d * 13 % 90 + 10}.{d * 3 % 10}" for d in range(10, 30)]
     got = dedup_lines(spark.createDataFrame([(1, "\n".join(rows)), (2, rows[3])], "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.lines_removed for r in got] == [0, 1]
+
+
+def test_words_of_all_texts_count(spark):
+    counts = edit_links.word_counts(spark.createDataFrame([(f"word{i} " * 2_000,) for i in range(2_100)] + [(None,)], "text string"))
+    assert counts.sum() == 2_000 * 2_100
