@@ -5,11 +5,16 @@ with the words of each sequence sorted in one order, rare ones first, both have
 a word in common among the first few (one more than edits are allowed).  Each
 sequence goes into a bucket for each of these words, and only sequences of one
 bucket are compared.  The order affects the speed alone: no link is lost.
+
+The buckets hold a few bytes for each sequence, its parities, which tell nearly
+all dissimilar pairs apart.  The words themselves are needed only once: for the
+sequences that parities connect, directly or through others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,16 +22,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.store import stored
+from kestrel.llm.components import connected_components
+from kestrel.llm.store import parts_by, stored, stored_in_turns
 from kestrel.llm.words import mixed, rank_in_group, words_of
 
 #: Rows of a bucket that are compared in one task; larger buckets are split into parts, and each two parts meet.
 BUCKET_ROWS = 2_048
 
-PARITIES = ["parity0", "parity1", "parity2", "parity3"]
+#: Most bits of parities for a sequence; they tell sequences of up to 10,000 words apart.
+PARITY_BITS = 8_192
 
 COUNT_BITS = 18
 
+#: Tells for each two sequences at the same place of two lists whether they are similar.
+Similar = Callable[[list[bytes], list[bytes]], np.ndarray]
+
 
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often words occur in the texts, by the leading bits of their hashes."""
@@ -64,97 +74,121 @@ def rare_words(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, simil
     return (words[rank_in_group(starts, len(order)) < np.repeat(needed, size)] >> np.uint64(32)).astype(np.uint32).view(np.int32), needed
 
 
-def parities(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """256 bits for each sequence, a column of 64 for each of ``PARITIES``; an edit changes two bits at most."""
-    bit, column = np.uint64(1) << (hashes & np.uint64(63)), hashes >> np.uint64(6) & np.uint64(3)
-    return [np.bitwise_xor.reduceat(np.where(column == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(len(PARITIES))]
+def _parity_bits(size: np.ndarray) -> np.ndarray:
+    """At least two bits for each word, as a power of two from 64 to ``PARITY_BITS``."""
+    return np.exp2(np.ceil(np.log2(np.clip(2 * size, 64, PARITY_BITS)))).astype(np.int64)
+
+
+def parities(hashes: np.ndarray, starts: np.ndarray, similarity: float) -> pa.ListArray:
+    """For each sequence, bits that tell which hashes occur an odd number of times; an edit changes two at most.
+
+    Sequences are compared at the width that suits the longer one, so each has
+    its bits at all widths that a similar sequence may have.
+    """
+    size = np.diff(np.append(starts, len(hashes)))
+    least, most = _parity_bits(size), _parity_bits(size / max(similarity, 1e-9) + 1e-6)
+    widths = np.log2(most // least).astype(np.int64) + 1
+    lists = np.append(0, np.cumsum(widths))
+    row = np.repeat(np.arange(len(size)), widths)
+    width = least[row] << rank_in_group(lists[:-1], len(row))
+    ends, words = np.append(0, np.cumsum(width)), np.append(0, np.cumsum(size[row]))
+    own = hashes[np.repeat(starts[row], size[row]) + rank_in_group(words[:-1], words[-1])].astype(np.int64)
+    odd = np.bincount(np.repeat(ends[:-1], size[row]) + (own & np.repeat(width - 1, size[row])), minlength=ends[-1]) & 1
+    bits = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [
+        None, pa.py_buffer(ends // 8), pa.py_buffer(np.packbits(odd.astype(np.uint8), bitorder="little"))])
+    return pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), bits.cast(pa.binary()))
 
 
 def _pairs(rows: pd.DataFrame, similarity: float, root: np.ndarray) -> Iterator[np.ndarray]:
-    """Places (i, j) of rows of one bucket that size and parities allow to be similar, while their roots differ."""
-    bucket, size = rows["bucket"].to_numpy(), rows["size"].to_numpy()
-    bits = [rows[c].to_numpy() for c in PARITIES]
-    last = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket))
-    end = np.repeat(last, np.diff(np.append(0, last)))
-    edits = allowed_edits(size, similarity)
-    at, step = np.arange(len(rows)), 1
-    while (at := at[at + step < end[at]]).size:
-        to = at + step
-        most = np.maximum(edits[at], edits[to])
-        good = (np.abs(size[at] - size[to]) <= most) & (root[at] != root[to])
-        i, j, most = at[good], to[good], most[good]
-        near = sum(np.bitwise_count((b[i] ^ b[j]).view(np.uint64)).astype(np.int64) for b in bits) <= 2 * most
-        if near.any():
-            yield np.column_stack([i[near], j[near]])
-        step += 1
-
-
-def _whole_buckets(parts: Iterator[pd.DataFrame], most: int | None = None) -> Iterator[tuple[pd.DataFrame, bool]]:
-    """Rows sorted by bucket, in pieces that end where a bucket ends; (rows, True) for parts of a bucket of over ``most`` rows."""
-    held, overfull = None, None
+    """Nodes and places (a, b, i, j) of rows of one bucket that size and parities allow to be similar, while their roots differ."""
+    width = rows["bits"].str.len().to_numpy()
+    for w in np.unique(width):
+        place = np.flatnonzero(width == w)
+        bucket, size, node = (rows[c].to_numpy()[place] for c in ("bucket", "size", "node"))
+        bits = np.frombuffer(b"".join(rows["bits"].to_numpy()[place]), np.uint64).reshape(len(place), -1)
+        last = np.append(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket))
+        end = np.repeat(last, np.diff(np.append(0, last)))
+        edits = allowed_edits(size, similarity)
+        at, step = np.arange(len(place)), 1
+        while (at := at[at + step < end[at]]).size:
+            to = at + step
+            most = np.maximum(edits[at], edits[to])
+            longer = np.abs(size[at] - size[to])
+            good = (longer <= most) & (root[node[at]] != root[node[to]])
+            i, j = at[good], to[good]
+            # a word that is added or left out changes one bit, a changed word two
+            near = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64) + longer[good] <= 2 * most[good]
+            if near.any():
+                i, j = i[near], j[near]
+                yield np.column_stack([node[i], node[j], place[i], place[j]])
+            step += 1
+
+
+def _whole_buckets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by bucket, in pieces that end where a bucket ends."""
+    held = []
     for part in parts:
-        if overfull is not None:
-            more = (part["bucket"] == overfull).to_numpy()
-            yield part[more], True
-            part = part[~more]
         if not len(part):
             continue
-        rows = part if held is None else pd.concat([held, part], ignore_index=True)
-        held, overfull = None, None
-        bucket = rows["bucket"].to_numpy()
+        bucket = part["bucket"].to_numpy()
         cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut:
-            yield rows.iloc[:cut], False
-        held = rows.iloc[cut:]
-        if most and len(held) > most:
-            yield held, True
-            held, overfull = None, bucket[-1]
-    if held is not None:
-        yield held, False
-
-
-def edit_links(rows: DataFrame, codes: DataFrame, similarity: float, similar: Callable[[bytes, bytes], bool],
-               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Pairs (id, other) that connect all ids whose sequences are similar.
+        if cut or held and held[-1]["bucket"].iloc[-1] != bucket[0]:
+            yield pd.concat([*held, part.iloc[:cut]], ignore_index=True)
+            held = []
+        held.append(part.iloc[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
-    rows: id long, size int, ``PARITIES`` long (``parities``), rare array of int
-    (``rare_words``); codes: id long, codes binary, for ``similar``.
-    """
 
-    def candidates(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, overfull in _whole_buckets(parts, bucket_rows):
-            near = np.full(len(part), overfull)
-            if not overfull:
-                for pairs in _pairs(part, similarity, np.arange(len(part))):
-                    near[pairs.ravel()] = True
-            yield pd.DataFrame({"id": part["id"].to_numpy()[near]}).drop_duplicates()
+def _connected(rows: DataFrame, similarity: float, bucket_rows: int, similar: Similar | None = None) -> DataFrame:
+    """Links (id, other) that connect all rows of one key that parities, and ``similar`` if given, find similar.
+
+    rows: key long, id long, size int, bits binary, and codes binary for ``similar``.
+    """
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, _ in _whole_buckets(parts):
-            ids, words, root = part["id"].to_numpy(), part["codes"].tolist(), np.arange(len(part))
-            found = []
+        for part in _whole_buckets(parts):
+            ids, part["node"] = np.unique(part["id"].to_numpy(), return_inverse=True)
+            root, words = np.arange(len(ids)), part["codes"].tolist() if similar else None
             for pairs in _pairs(part, similarity, root):
-                for i, j in pairs.tolist():
-                    a, b = i, j
+                if similar:
+                    pairs = pairs[similar([words[i] for i in pairs[:, 2]], [words[j] for j in pairs[:, 3]])]
+                for a, b in pairs[:, :2].tolist():
                     while root[a] != a:
                         a = root[a]
                     while root[b] != b:
                         b = root[b]
-                    if a != b and similar(words[i], words[j]):
-                        root[max(a, b)] = min(a, b)
-                        found.append((ids[i], ids[j]))
+                    root[max(a, b)] = min(a, b)
                 while (root != (up := root[root])).any():
                     root[:] = up
-            yield pd.DataFrame(found, columns=["id", "other"], dtype="int64")
-
-    dealt = rows.select("id", "size", *PARITIES, F.explode("rare").alias("bucket"))
-    near = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(candidates, "id long"), "line-candidates").distinct()
-    close = stored(rows.join(near, "id").join(codes, "id"), "close-lines")
-    dealt = close.withColumn("word", F.explode("rare")).drop("rare")
-    parts = close.select(F.explode("rare").alias("word")).groupBy("word").count().where(F.col("count") > bucket_rows).select(
-        "word", F.ceil(F.col("count") / bucket_rows).cast("int").alias("parts"))
-    dealt = dealt.join(parts, "word", "left").withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))")).withColumn(
+            linked = root != np.arange(len(root))
+            yield pd.DataFrame({"id": ids[linked], "other": ids[root[linked]]})
+
+    parts = rows.groupBy("key").count().where(F.col("count") > bucket_rows).select("key", F.ceil(F.col("count") / bucket_rows).cast("int").alias("parts"))
+    dealt = rows.join(F.broadcast(parts), "key", "left").withColumn("part", F.expr("pmod(xxhash64(id), coalesce(parts, 1))")).withColumn(
         "with", F.explode(F.expr("sequence(0, coalesce(parts, 1) - 1)"))).withColumn(
-        "bucket", F.xxhash64("word", F.least("part", "with"), F.greatest("part", "with")))
-    return stored(dealt.select("bucket", "id", "size", *PARITIES, "codes").repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
-        search, "id long, other long"), "line-links").distinct()
+        "bucket", F.xxhash64("key", F.least("part", "with"), F.greatest("part", "with"))).drop("key", "parts", "part", "with")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(search, "id long, other long").distinct()
+
+
+def _in_turns(rows: DataFrame, purpose: str, *args) -> DataFrame:
+    """``_connected`` for a part of the keys at a time."""
+    return reduce(DataFrame.unionByName, [stored(_connected(part, *args), purpose) for part in parts_by(rows, "key")])
+
+
+def edit_links(rows: DataFrame, similarity: float, similar: Similar, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Pairs (id, other) that connect all ids whose sequences are similar.
+
+    rows: id long, size int, bits array of binary (``parities``), rare array of
+    int (``rare_words``), codes binary, for ``similar``.
+    """
+    near = rows.select("id", "size", "rare", F.explode("bits").alias("bits")).select("id", "size", "bits", F.explode("rare").alias("word"))
+    near = near.select(F.xxhash64("word", F.length("bits")).alias("key"), "id", "size", "bits")
+    groups = connected_components(_in_turns(near, "line-candidates", similarity, bucket_rows))
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
+    close = stored_in_turns(rows.join(groups, "id"), "id", "close-lines")
+    # a group too large for one task is searched by its rare words
+    close = close.withColumn("word", F.explode(F.when(F.col("members") > bucket_rows, F.col("rare")).otherwise(F.array(F.lit(0)))))
+    close = close.select("component", "word", "id", "size", "codes", F.explode("bits").alias("bits"))
+    close = close.select(F.xxhash64("component", "word", F.length("bits")).alias("key"), "id", "size", "bits", "codes")
+    return _in_turns(close, "line-links", similarity, bucket_rows, similar)

@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.edit_links import PARITIES, edit_links, parities, rare_words, word_counts
-from kestrel.llm.store import stored
+from kestrel.llm.edit_links import edit_links, parities, rare_words, word_counts
+from kestrel.llm.store import stored, stored_in_turns
 from kestrel.llm.words import sequence_hashes, words_of
+from kestrel.sources.intermediate import Intermediates
 
 NEWLINE = ord("\n")
 
-LINES = f"doc_id long, line int, key long, size int, {' long, '.join(PARITIES)} long, rare array<int>, codes binary"
+LINES = "doc_id long, line int, key long, size int, bits array<binary>, rare array<int>, codes binary"
 
 
 def line_table(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """A row for each line of at least ``min_words`` words.
 
     line: index among the text's lines; key: hash of the normalised words in
-    their order; size: number of words; ``PARITIES``, rare: what ``edit_links``
-    needs; codes: two bytes for each word.
+    their order; size: number of words; bits, rare: what ``edit_links`` needs;
+    codes: two bytes for each word.
     """
     counts = word_counts(docs)
 
@@ -47,9 +48,9 @@ def line_table(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(words.first + words.text[first])), pa.array(line[first].astype(np.int32)),
                     pa.array(sequence_hashes(words.hashes, first).view(np.int64)), pa.array(size.astype(np.int32)),
-                    *map(pa.array, parities(words.hashes, first)),
+                    parities(words.hashes, first, similarity),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)).astype(np.int32)), pa.array(rare)), codes.cast(pa.binary()),
-                ], ["doc_id", "line", "key", "size", *PARITIES, "rare", "codes"]).filter(pa.array(size >= min_words))
+                ], ["doc_id", "line", "key", "size", "bits", "rare", "codes"]).filter(pa.array(size >= min_words))
 
     return docs.select("doc_id", "text").mapInArrow(lines, LINES)
 
@@ -74,15 +75,40 @@ def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
     return distance
 
 
-def close_lines(similarity: float):
-    """Whether two lines' word codes have at least this edit similarity: 1 - distance / longer length."""
+def edit_distances(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """``edit_distance`` of each two sequences of 1 to 64 numbers at the same place of two lists, all at once."""
+    sizes = [np.array([len(x) for x in side]) for side in (a, b)]
+    left, right = np.full((len(a), 64), -1), np.full((len(b), 64), -2)
+    for table, side, size in zip((left, right), (a, b), sizes):
+        table[np.arange(64) < size[:, None]] = np.concatenate(side)
+    one = np.uint64(1)
+    top, distance = one << (sizes[0] - 1).astype(np.uint64), sizes[0].copy()
+    up, down = np.full(len(a), ~np.uint64(0)), np.zeros(len(a), np.uint64)
+    for j in range(sizes[1].max()):
+        equal = np.packbits(left == right[:, j, None], axis=1, bitorder="little").view(np.uint64).ravel()
+        keeps = equal | down
+        across = (((equal & up) + up) ^ up) | equal
+        rises, falls = down | ~(across | up), up & across
+        distance += (j < sizes[1]) * (((rises & top) != 0).astype(int) - ((falls & top) != 0))
+        rises = rises << one | one
+        up, down = falls << one | ~(keeps | rises), rises & keeps
+    return distance
+
 
-    def close(a: bytes, b: bytes) -> bool:
-        a, b = memoryview(a).cast("H"), memoryview(b).cast("H")
-        longer = max(len(a), len(b))
-        if longer - min(len(a), len(b)) > (1 - similarity) * longer + 1e-9:
-            return False
-        return edit_distance(a, b) <= (1 - similarity) * longer + 1e-9
+def close_lines(similarity: float):
+    """Whether lines' word codes have at least this edit similarity: 1 - distance / longer length."""
+
+    def close(a: list[bytes], b: list[bytes]) -> np.ndarray:
+        a, b = ([np.frombuffer(x, np.uint16) for x in side] for side in (a, b))
+        longer = np.array([max(len(x), len(y)) for x, y in zip(a, b)])
+        distance, short = np.empty(len(a), np.int64), np.flatnonzero(longer <= 64)
+        if len(short) < 16:  # too few to gain
+            short = short[:0]
+        else:
+            distance[short] = edit_distances([a[i] for i in short], [b[i] for i in short])
+        for i in np.setdiff1d(np.arange(len(a)), short):
+            distance[i] = edit_distance(a[i].tolist(), b[i].tolist())
+        return distance <= (1 - similarity) * longer + 1e-9
 
     return close
 
@@ -94,11 +120,15 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8)
     included, is at least ``similarity``.  Of all lines that links
     connect, the first one by doc_id and line stays.
     """
-    lines = stored(line_table(docs, min_words, similarity).where("doc_id is not null"), "lines")
-    distinct = stored(lines.groupBy(F.col("key").alias("id")).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    tables = Intermediates(docs.sparkSession, "lines")
+    every = tables.store(line_table(docs, min_words, similarity).where("doc_id is not null"))
+    distinct = stored(every.groupBy(F.col("key").alias("id")).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
     # rows that share a doc_id may have other words in the same line
-    words = lines.join(distinct.select(F.col("id").alias("key"), "first.*"), ["key", "doc_id", "line"]).withColumnRenamed("key", "id")
-    links = edit_links(words.select("id", "size", *PARITIES, "rare"), words.select("id", "codes"), similarity, close_lines(similarity))
+    words = stored_in_turns(every.join(distinct.select(F.col("id").alias("key"), "first.*"), ["key", "doc_id", "line"]).select(
+        F.col("key").alias("id"), "size", "bits", "rare", "codes"), "id", "line-words")
+    lines = stored(every.select("doc_id", "line", "key"), "line-keys")
+    tables.remove()
+    links = edit_links(words, similarity, close_lines(similarity))
     groups = distinct.join(connected_components(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
     kept = groups.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("in_group")).where("in_group > 1")
     repeats = groups.join(kept, "group").select(F.col("id").alias("key"), "kept")

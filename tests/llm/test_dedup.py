@@ -9,7 +9,7 @@ import xxhash
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.hamming import deletion_variants, equal_blocks, hamming_links
-from kestrel.llm.line_dedup import dedup_lines, edit_distance
+from kestrel.llm.line_dedup import dedup_lines, edit_distance, edit_distances
 from kestrel.llm.simhash_dedup import fingerprint, near_duplicates
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -73,6 +73,8 @@ def test_edit_distance():
     for _ in range(300):
         a, b = (bytes(rng.choices(range(4), k=rng.randint(0, 12))) for _ in range(2))
         assert edit_distance(a, b) == plain(a, b)
+    sides = [[np.array(rng.choices(range(5), k=rng.randint(1, 64)), np.uint16) for _ in range(200)] for _ in range(2)]
+    assert edit_distances(*sides).tolist() == [plain(a, b) for a, b in zip(*sides)]
 
 
 def test_repeated_lines_go(spark):

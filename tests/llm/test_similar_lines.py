@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from kestrel.llm import edit_links
@@ -45,3 +47,13 @@ def test_rows_of_numbers_stay(spark):
 def test_words_of_all_texts_count(spark):
     counts = edit_links.word_counts(spark.createDataFrame([(f"word{i} " * 2_000,) for i in range(2_100)] + [(None,)], "text string"))
     assert counts.sum() == 2_000 * 2_100
+
+
+def test_long_lines_take_few_bytes_in_buckets():
+    """Lines of 300 words that differ in most of them are told apart without their words."""
+    rng = np.random.default_rng(2)
+    hashes = rng.integers(0, 2**63, 600 * 300).astype(np.uint64)
+    bits = edit_links.parities(hashes, np.arange(600) * 300, 0.8).to_pylist()
+    assert {len(b) for row in bits for b in row} == {128}
+    rows = pd.DataFrame({"bucket": 1, "size": 300, "node": range(600), "bits": [row[0] for row in bits]})
+    assert not list(edit_links._pairs(rows, 0.8, np.arange(600)))
