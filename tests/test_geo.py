@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.functions.geo import geodesic_km, vincenty_km
+from kestrel.operators import pairs
 from kestrel.operators.pairs import closest_pairs, group_pairs
 from kestrel.plans import geo_jobs
 
@@ -97,6 +98,30 @@ def _check_against_all_pairs(spark, pts, keys, small_group=48):
         assert abs(grid[k][2] - v[2]) < 1e-9
 
 
+def test_group_pairs_of_parts_are_all_pairs_once(spark):
+    # Made-up groups: 40 incidents at 7 places, 3 without a district, a single one.
+    points = [("big", 0, i, 45 + i % 7 / 1000, -93.0) for i in range(40)] + [(None, 0, i, 45.0, -93 + i / 1000) for i in range(3)] + [("one", 0, 1, 45.0, -93.0)]
+    place = {(g, i): (lat, lon) for g, _, i, lat, lon in points}
+    want = {(g, a, b) for g, a in place for h, b in place if g == h and a < b}
+    for part_rows in (4, 1000):
+        rows = group_pairs(_brute(spark, points), ["g", "w"], part_rows=part_rows).collect()
+        assert len(rows) == len(want) and {(r.g, r.id_a, r.id_b) for r in rows} == want
+        for r in rows:
+            a, b = place[r.g, r.id_a], place[r.g, r.id_b]
+            assert (r.lat_a, r.lon_a, r.lat_b, r.lon_b) == a + b
+            assert abs(r.distance_km - vincenty_km(*np.array([*a, *b])[:, None])[0]) < 1e-9
+
+
+def test_pairs_of_two_places_are_measured_once(monkeypatch):
+    # Made-up incidents: 300 at 3 places.
+    measured = []
+    monkeypatch.setattr(pairs, "vincenty_km", lambda *ends: measured.append(len(ends[0])) or vincenty_km(*ends))
+    n = 300
+    found = list(pairs._measured_pairs(np.zeros(n, int), np.zeros(n, int), np.zeros(n, bool), 45 + np.arange(n) % 3 / 1000, np.zeros(n)))
+    assert sum(len(i) for i, _, _ in found) == n * (n - 1) // 2
+    assert sum(measured) == 6
+
+
 def test_closest_pairs_equal_all_pairs(spark, odd):
     pts = geo_jobs._windowed_points(spark, odd, 86400).where("valid")
     _check_against_all_pairs(spark, pts, ["pddistrict", "ws_us"])
