@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.edit_links import edit_links, parities, rare_words, word_counts
-from kestrel.llm.store import stored, stored_in_turns
+from kestrel.llm.store import stored
 from kestrel.llm.words import sequence_hashes, words_of
 from kestrel.sources.intermediate import Intermediates
 
 NEWLINE = ord("\n")
 
-LINES = "doc_id long, line int, key long, size int, bits array<binary>, rare array<int>, codes binary"
+LINES = "doc_id long, line int, id long, size int, bits array<binary>, rare binary, codes binary"
 
 
 def line_table(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
     """A row for each line of at least ``min_words`` words.
 
-    line: index among the text's lines; key: hash of the normalised words in
+    line: index among the text's lines; id: hash of the normalised words in
     their order; size: number of words; bits, rare: what ``edit_links`` needs;
     codes: two bytes for each word.
     """
@@ -44,13 +44,11 @@ def line_table(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
                 ends = 2 * np.cumsum(size, dtype=np.int64)
                 codes = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
                     None, pa.py_buffer(np.append(0, ends)), pa.py_buffer((words.hashes >> np.uint64(48)).astype(np.uint16))])
-                rare, needed = rare_words(words.hashes, first, counts, similarity)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(words.first + words.text[first])), pa.array(line[first].astype(np.int32)),
                     pa.array(sequence_hashes(words.hashes, first).view(np.int64)), pa.array(size.astype(np.int32)),
-                    parities(words.hashes, first, similarity),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)).astype(np.int32)), pa.array(rare)), codes.cast(pa.binary()),
-                ], ["doc_id", "line", "key", "size", "bits", "rare", "codes"]).filter(pa.array(size >= min_words))
+                    parities(words.hashes, first, similarity), rare_words(words.hashes, first, counts, similarity).cast(pa.binary()), codes.cast(pa.binary()),
+                ], ["doc_id", "line", "id", "size", "bits", "rare", "codes"]).filter(pa.array(size >= min_words))
 
     return docs.select("doc_id", "text").mapInArrow(lines, LINES)
 
@@ -122,18 +120,14 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8)
     """
     tables = Intermediates(docs.sparkSession, "lines")
     every = tables.store(line_table(docs, min_words, similarity).where("doc_id is not null"))
-    distinct = stored(every.groupBy(F.col("key").alias("id")).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
-    # rows that share a doc_id may have other words in the same line
-    words = stored_in_turns(every.join(distinct.select(F.col("id").alias("key"), "first.*"), ["key", "doc_id", "line"]).select(
-        F.col("key").alias("id"), "size", "bits", "rare", "codes"), "id", "line-words")
-    lines = stored(every.select("doc_id", "line", "key"), "line-keys")
+    distinct = stored(every.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    links = edit_links(every, distinct.select("id", "first.*"), similarity, close_lines(similarity))
+    groups = distinct.join(connected_components(links), "id", "left").where("n > 1 or component is not null").withColumn("group", F.coalesce("component", "id"))
+    repeats = groups.join(groups.groupBy("group").agg(F.min("first").alias("kept")), "group").select("id", "kept")
+    gone = stored(every.select("doc_id", "line", "id").join(repeats, "id").where(
+        F.struct("doc_id", "line") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "repeated-lines")
     tables.remove()
-    links = edit_links(words, similarity, close_lines(similarity))
-    groups = distinct.join(connected_components(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
-    kept = groups.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("in_group")).where("in_group > 1")
-    repeats = groups.join(kept, "group").select(F.col("id").alias("key"), "kept")
-    return lines.select("doc_id", "line", "key").join(repeats, "key").where(
-        F.struct("doc_id", "line") != F.col("kept")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    return gone
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:

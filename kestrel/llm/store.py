@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kestrel.session import prepare, scratch_folder
 from kestrel.sources.intermediate import shuffles_removed
@@ -27,13 +24,3 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 #: Large tables are shuffled in so many turns, so that the disks hold a part of the shuffled rows at a time.
 TURNS = 4
-
-
-def parts_by(df: DataFrame, key: str) -> list[DataFrame]:
-    """``df`` in ``TURNS`` parts; rows with the same number in ``key`` stay together, null belongs to none."""
-    return [df.where(F.pmod(F.xxhash64(key), F.lit(TURNS)) == turn).where(F.col(key).isNotNull()) for turn in range(TURNS)]
-
-
-def stored_in_turns(df: DataFrame, key: str, purpose: str) -> DataFrame:
-    """As ``stored``, for a join on ``key``: a part of the keys at a time."""
-    return reduce(DataFrame.unionByName, [stored(part, purpose) for part in parts_by(df, key)])

@@ -104,14 +104,21 @@ def _split(data: np.ndarray, first: int, bounds: np.ndarray, fold: np.ndarray) -
     opens[edge] = inside[edge]
     closes[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    text = np.searchsorted(bounds, start, "right") - 1
-    if not len(start):
-        return Words(data, first, bounds, start, end, text, np.empty(0, np.uint64))
-    body = slice(start[0], None)
-    place = np.minimum(rank_in_group(start - start[0], len(data) - start[0]), (end - start).max())
-    terms = folded[body].astype(np.uint64)
-    terms *= powers(int((end - start).max()) + 1)[place]
-    return Words(data, first, bounds, start, end, text, mixed(np.add.reduceat(terms, start - start[0])))
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(start, bounds)))
+    return Words(data, first, bounds, start, end, text, _byte_hashes(folded, start, end))
+
+
+def _byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each range of non-zero bytes, taken eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    hashes, at = np.zeros(len(start), np.uint64), np.arange(len(start))
+    while len(at):
+        left = end[at] - start[at]
+        spare = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+        hashes[at] = mixed((hashes[at] + (eights[start[at]] << spare >> spare)) * _BASE)
+        more = left > 8
+        at, start = at[more], start + 8
+    return hashes
 
 
 def windows(hashes: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

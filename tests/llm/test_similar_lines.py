@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import edit_links
-from kestrel.llm.line_dedup import dedup_lines, edit_distance
+from kestrel.llm.line_dedup import dedup_lines, edit_distance, line_table
+from kestrel.llm.words import words_of
 
 
 @pytest.mark.parametrize("bucket_rows", [2048, 5])
@@ -57,3 +59,18 @@ def test_long_lines_take_few_bytes_in_buckets():
     assert {len(b) for row in bits for b in row} == {128}
     rows = pd.DataFrame({"bucket": 1, "size": 300, "node": range(600), "bits": [row[0] for row in bits]})
     assert not list(edit_links._pairs(rows, 0.8, np.arange(600)))
+
+
+def test_buckets_go_through_the_shuffle_packed(spark):
+    """Every rare word of every line reaches a bucket, in a few rows."""
+    lines = [" ".join(f"w{(i * 37 + k * k) % 5000}" for k in range(20)) for i in range(400)]
+    table = line_table(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"), 5, 0.8)
+    packed = [row for turn in range(edit_links.TURNS) for row in edit_links._packed(table, 3, turn).collect()]
+    assert len(packed) <= 3 * edit_links.TURNS
+    assert sum(len(row.id) // 8 for row in packed) == sum(len(row.bucket) // 4 for row in packed) == 400 * 5
+
+
+def test_words_are_told_apart_to_their_end():
+    long = "internationalisation"
+    hashes = np.concatenate([w.hashes for w in words_of(pa.array([f"{long} {long[:-1]} {long[:16]}", f"{long[:8]} {long.upper()}", None, long[:16]]))])
+    assert len(set(hashes.tolist())) == 4 and hashes[0] == hashes[4] and hashes[2] == hashes[5]
